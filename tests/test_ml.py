@@ -10,21 +10,12 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same, duck
 from tunelens.ml import encoding, metrics
 from tunelens.ml.split import side_sizes, split_sides
-from tunelens.ml.training import TRAINING_TABLE_SQL, VECTOR_NUMERICS
+from tunelens.ml.training import VECTOR_NUMERICS
 from tunelens.plans import regression
 
-INDEX_SQL = (
-    "WITH t AS (" + TRAINING_TABLE_SQL + "), s AS ("
-    " SELECT 'key' AS column_name, key AS value FROM t UNION ALL"
-    " SELECT 'mode', mode FROM t UNION ALL SELECT 'time_signature', time_signature FROM t),"
-    " c AS (SELECT column_name, value, COUNT(*) AS row_count FROM s GROUP BY 1, 2)"
-    " SELECT column_name, value, CAST(ROW_NUMBER() OVER (PARTITION BY column_name"
-    " ORDER BY row_count DESC, value) - 1 AS DOUBLE) AS idx, row_count FROM c")
-
-
 def test_index_matches_sql_and_indexer(spark, sf001):
     index = regression.ml_string_index(spark, sf001)
-    assert_same(index, duck(sf001, INDEX_SQL))
+    assert_same(index, duck(sf001, encoding.CATEGORY_INDEX_SQL))
     rows = regression.training(spark, sf001)
     model = encoding.fit_encoding(rows, scale=False)
     names = encoding.slot_names(model)
@@ -36,6 +27,7 @@ def test_index_matches_sql_and_indexer(spark, sf001):
 
 
 def test_one_hot_slots(spark, sf001):
+    assert_same(regression.ml_one_hot(spark, sf001), duck(sf001, encoding.ONE_HOT_SLOTS_SQL))
     slots = regression.ml_one_hot(spark, sf001).collect()
     for col in ("key", "mode", "time_signature"):
         mine = [r for r in slots if r["column_name"] == col]

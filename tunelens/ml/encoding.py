@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.ml.training import VECTOR_NUMERICS
+from tunelens.ml.training import TRAINING_TABLE_SQL, VECTOR_NUMERICS
 from tunelens.schema import CATEGORY_COLUMNS
 
 UNSEEN = "(unseen)"
@@ -104,3 +104,23 @@ def slot_names(model: PipelineModel, numerics: Sequence[str] = VECTOR_NUMERICS,
 def as_array(df: DataFrame, vector: str, name: str | None = None) -> DataFrame:
     """Replace a vector column by an array of doubles."""
     return df.withColumn(name or vector, vector_to_array(F.col(vector)))
+
+
+def _index_sql(training_sql: str) -> str:
+    return (
+        "WITH t AS (" + training_sql + "), s AS ("
+        " SELECT 'key' AS column_name, key AS value FROM t UNION ALL"
+        " SELECT 'mode', mode FROM t UNION ALL SELECT 'time_signature', time_signature FROM t),"
+        " c AS (SELECT column_name, value, COUNT(*) AS row_count FROM s GROUP BY 1, 2)"
+        " SELECT column_name, value, CAST(ROW_NUMBER() OVER (PARTITION BY column_name"
+        " ORDER BY row_count DESC, value) - 1 AS DOUBLE) AS idx, row_count FROM c")
+
+
+CATEGORY_INDEX_SQL = _index_sql(TRAINING_TABLE_SQL)
+
+ONE_HOT_SLOTS_SQL = (
+    "WITH i AS (" + CATEGORY_INDEX_SQL + "), n AS (SELECT column_name, COUNT(*) AS n FROM i"
+    " GROUP BY column_name)"
+    " SELECT i.column_name, i.value, CAST(i.idx AS INTEGER) AS slot, CAST(n.n + 1 AS INTEGER)"
+    " AS slots FROM i JOIN n ON i.column_name = n.column_name UNION ALL"
+    " SELECT column_name, NULL, CAST(n AS INTEGER), CAST(n + 1 AS INTEGER) FROM n")

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tunelens.ml.training import label_summary as label_stats
 from tunelens.ml.training import training_table
 from tunelens.operators import cohorts, quality
-from tunelens.operators.dedup import unique_catalog
+from tunelens.operators.dedup import CATALOG_DEDUP_SQL, unique_catalog
 from tunelens.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
 from tunelens.sources.csv_files import read_catalog_csv, write_catalog_csv
 from tunelens.sources.tables import LISTINGS, THRESHOLDS, output_dir, read_table, write_table
@@ -57,6 +57,11 @@ def catalog_as_of(spark: SparkSession, tables_dir: str,
     return unique_catalog(rows)
 
 
+CATALOG_AS_OF_SQL = CATALOG_DEDUP_SQL.replace(
+    "FROM track_listings",
+    "FROM track_listings WHERE received_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00'")
+
+
 def export_by_genre(u: DataFrame, path: str) -> None:
     """Replace ``path`` with ``u`` in one folder per genre value as stored."""
     folder = F.when(F.col("genre") == F.lit(""), F.lit(EMPTY_GENRE_FOLDER)).otherwise(
@@ -92,6 +97,12 @@ def catalog_csv_roundtrip(spark: SparkSession, tables_dir: str,
     return read_catalog_csv(spark, path, mode="quoted")
 
 
+CATALOG_CSV_ROUNDTRIP_SQL = (
+    "WITH" + CATALOG_DEDUP_SQL[len("WITH"):].replace("\nSELECT * FROM u", "") + "\nSELECT "
+    + ", ".join(f"NULLIF({f.name}, '') AS {f.name}" if f.dataType.simpleString() == "string"
+                else f.name for f in CATALOG_SCHEMA.fields) + " FROM u")
+
+
 def listing_quarantine(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Split the listings into a clean table and a quarantine table with reasons."""
