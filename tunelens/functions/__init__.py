@@ -5,7 +5,13 @@ so they compile into whole-stage generated code; none is a Python UDF.
 """
 
 from tunelens.functions.labels import cut_case, hit_band, mood_quadrant
-from tunelens.functions.numeric import clean_double, mean_of, round_places, safe_divide
+from tunelens.functions.numeric import (
+    clean_double,
+    mean_double,
+    mean_of,
+    round_places,
+    safe_divide,
+)
 from tunelens.functions.text import has_text, trim_spaces
 
 __all__ = [
@@ -13,6 +19,7 @@ __all__ = [
     "cut_case",
     "has_text",
     "hit_band",
+    "mean_double",
     "mean_of",
     "mood_quadrant",
     "round_places",

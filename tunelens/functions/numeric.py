@@ -16,9 +16,30 @@ def clean_double(c: str | Column) -> Column:
     return F.when(~F.isnan(v), v)
 
 
-def mean_of(c: str | Column) -> Column:
-    """Mean over non-NULL, non-NaN values; NULL when there are none."""
-    return F.avg(clean_double(c))
+# Exact decimal type used to sum doubles: a double converts through its
+# shortest decimal form, so sums and means do not depend on summation order.
+EXACT = "decimal(38,18)"
+
+
+def exact_value(c: str | Column) -> Column:
+    """The value (NaN as NULL) as an exact decimal."""
+    return clean_double(c).try_cast(EXACT)
+
+
+def mean_of(c: str | Column, when: Column | None = None) -> Column:
+    """Exact mean over non-NULL, non-NaN values (optionally of rows meeting ``when``).
+
+    Summing exact decimals makes the mean independent of how rows are
+    partitioned, so a mean that lies exactly on a rounding boundary always
+    rounds the same way.  Returned as a decimal; round or cast it.
+    """
+    v = exact_value(c)
+    return F.avg(v if when is None else F.when(when, v))
+
+
+def mean_double(c: str | Column, when: Column | None = None) -> Column:
+    """``mean_of`` as a double."""
+    return mean_of(c, when).cast("double")
 
 
 def round_places(c: str | Column, places: int) -> Column:
@@ -27,7 +48,8 @@ def round_places(c: str | Column, places: int) -> Column:
     Spark's ``round`` on a double goes through the value's shortest decimal
     representation, which is exactly the reporting rule.
     """
-    return F.round(_col(c).cast("double"), places)
+    col = _col(c)
+    return F.round(col, places).cast("double")
 
 
 def safe_divide(a: str | Column, b: str | Column) -> Column:

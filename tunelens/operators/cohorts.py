@@ -19,14 +19,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.functions import (
-    clean_double,
     cut_case,
     has_text,
     hit_band,
+    mean_double,
+    mean_of,
     mood_quadrant,
     round_places,
 )
-from tunelens.operators.dedup import sql_clean, sql_round, sql_trim, with_unique_catalog
+from tunelens.operators.dedup import (
+    sql_clean,
+    sql_exact,
+    sql_round,
+    sql_trim,
+    with_unique_catalog,
+)
 from tunelens.schema import (
     AUDIO_FEATURES,
     CATEGORY_COLUMNS,
@@ -86,7 +93,7 @@ def hit_profile(u: DataFrame, cuts: Cuts = DEFAULT_CUTS,
         F.when(F.col("popularity") >= F.col("p90"), F.lit("Hit")).otherwise(F.lit("Non-Hit")))
     return (
         rows.groupBy("genre", "hit_status")
-        .agg(*[round_places(F.avg(clean_double(f)), FEATURE_PLACES[f]).alias(f)
+        .agg(*[round_places(mean_of(f), FEATURE_PLACES[f]).alias(f)
                for f in features])
         .orderBy("genre", F.col("hit_status").desc())
     )
@@ -97,7 +104,7 @@ HIT_PROFILE_SQL = with_unique_catalog(
     " THEN 'Hit' ELSE 'Non-Hit' END AS hit_status FROM u"
     " WHERE genre IN ('Pop', 'Rap') AND popularity IS NOT NULL)\n"
     "SELECT genre, hit_status, "
-    + ", ".join(f"{sql_round(f'AVG({sql_clean(f)})', FEATURE_PLACES[f])} AS {f}"
+    + ", ".join(f"{sql_round(f'AVG({sql_exact(f)})', FEATURE_PLACES[f])} AS {f}"
                 for f in AUDIO_FEATURES)
     + " FROM r GROUP BY genre, hit_status")
 
@@ -108,7 +115,7 @@ def hit_contrast(u: DataFrame, cuts: Cuts = DEFAULT_CUTS,
     rows = with_cuts(_scored(u), cuts)
     hit = F.col("popularity") >= F.col("p90")
     aggs = [
-        round_places(F.avg(F.when(hit, clean_double(f))) - F.avg(F.when(~hit, clean_double(f))),
+        round_places(mean_of(f, hit) - mean_of(f, ~hit),
                      FEATURE_PLACES[f]).alias(f"diff_{f}")
         for f in features
     ]
@@ -120,8 +127,8 @@ HIT_CONTRAST_SQL = with_unique_catalog(
     " WHERE genre IN ('Pop', 'Rap') AND popularity IS NOT NULL)\n"
     "SELECT genre, "
     + ", ".join(
-        sql_round(f"AVG(CASE WHEN hit THEN {sql_clean(f)} END) - "
-                  f"AVG(CASE WHEN NOT hit THEN {sql_clean(f)} END)", FEATURE_PLACES[f])
+        sql_round(f"AVG(CASE WHEN hit THEN {sql_exact(f)} END) - "
+                  f"AVG(CASE WHEN NOT hit THEN {sql_exact(f)} END)", FEATURE_PLACES[f])
         + f" AS diff_{f}" for f in AUDIO_FEATURES)
     + " FROM r GROUP BY genre")
 
@@ -144,7 +151,7 @@ def near_hit_profile(u: DataFrame, cuts: Cuts = DEFAULT_CUTS,
     return (
         rows.groupBy("genre", "hit_status")
         .agg(F.count(F.lit(1)).alias("track_count"),
-             *[round_places(F.avg(clean_double(f)), FEATURE_PLACES[f]).alias(f)
+             *[round_places(mean_of(f), FEATURE_PLACES[f]).alias(f)
                for f in features])
         .orderBy("genre", "hit_status")
     )
@@ -160,7 +167,7 @@ NEAR_HIT_PROFILE_SQL = with_unique_catalog(
     _NEAR_ROWS_SQL
     + "SELECT genre, CASE WHEN real_hit THEN 'Real Hit' ELSE 'Almost Hit' END AS hit_status,"
     " COUNT(*) AS track_count, "
-    + ", ".join(f"{sql_round(f'AVG({sql_clean(f)})', FEATURE_PLACES[f])} AS {f}"
+    + ", ".join(f"{sql_round(f'AVG({sql_exact(f)})', FEATURE_PLACES[f])} AS {f}"
                 for f in NEAR_HIT_FEATURES)
     + " FROM r GROUP BY 1, 2")
 
@@ -171,7 +178,7 @@ def near_hit_contrast(u: DataFrame, cuts: Cuts = DEFAULT_CUTS,
     rows = _near_hit_rows(u, cuts)
     real = F.col("popularity") >= F.col("p90")
     aggs = [
-        round_places(F.avg(F.when(real, clean_double(f))) - F.avg(F.when(~real, clean_double(f))),
+        round_places(mean_of(f, real) - mean_of(f, ~real),
                      FEATURE_PLACES[f]).alias(f"diff_{f}")
         for f in features
     ]
@@ -182,8 +189,8 @@ NEAR_HIT_CONTRAST_SQL = with_unique_catalog(
     _NEAR_ROWS_SQL
     + "SELECT genre, "
     + ", ".join(
-        sql_round(f"AVG(CASE WHEN real_hit THEN {sql_clean(f)} END) - "
-                  f"AVG(CASE WHEN NOT real_hit THEN {sql_clean(f)} END)", FEATURE_PLACES[f])
+        sql_round(f"AVG(CASE WHEN real_hit THEN {sql_exact(f)} END) - "
+                  f"AVG(CASE WHEN NOT real_hit THEN {sql_exact(f)} END)", FEATURE_PLACES[f])
         + f" AS diff_{f}" for f in NEAR_HIT_FEATURES)
     + " FROM r GROUP BY genre")
 
@@ -378,7 +385,7 @@ def cohort_feature_means(u: DataFrame, thresholds: Cuts,
         .otherwise(F.lit("Other")))
     return rows.groupBy("genre", "status").agg(
         F.count(F.lit(1)).alias("track_count"),
-        *[F.avg(clean_double(f)).alias(f"avg_{f}") for f in features])
+        *[mean_double(f).alias(f"avg_{f}") for f in features])
 
 
 COHORT_FEATURE_MEANS_SQL = with_unique_catalog(
@@ -386,7 +393,7 @@ COHORT_FEATURE_MEANS_SQL = with_unique_catalog(
     " THEN 'Near Hit' ELSE 'Other' END AS status FROM u JOIN genre_thresholds t"
     " ON u.genre = t.genre WHERE popularity IS NOT NULL)\n"
     "SELECT genre, status, COUNT(*) AS track_count, "
-    + ", ".join(f"AVG({sql_clean(f)}) AS avg_{f}" for f in AUDIO_FEATURES)
+    + ", ".join(f"CAST(AVG({sql_exact(f)}) AS DOUBLE) AS avg_{f}" for f in AUDIO_FEATURES)
     + " FROM r GROUP BY genre, status")
 
 

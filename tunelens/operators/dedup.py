@@ -134,6 +134,11 @@ def sql_clean(col: str) -> str:
             f" ELSE CAST({col} AS DOUBLE) END")
 
 
+def sql_exact(col: str) -> str:
+    """DuckDB: a double (NaN as NULL) as an exact decimal of its shortest form."""
+    return f"CAST(CAST({sql_clean(col)} AS VARCHAR) AS DECIMAL(38,18))"
+
+
 def sql_trim(col: str) -> str:
     """DuckDB: remove outer U+0020 spaces only."""
     return f"trim({col}, ' ')"

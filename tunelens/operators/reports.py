@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunelens.functions import clean_double
-from tunelens.operators.dedup import sql_clean, sql_round, with_unique_catalog
+from tunelens.functions import mean_double
+from tunelens.operators.dedup import sql_exact, sql_round, with_unique_catalog
 from tunelens.schema import AUDIO_FEATURES, CATALOG_SCHEMA
 
 # Most distinct values a pivot column may have (as Spark's pivot allows).
@@ -94,7 +94,7 @@ REPORT_TOP_VALUES_SQL = with_unique_catalog(
 def column_means(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Mean of every numeric column (NaN ignored), ascending, NULL last."""
     cols = list(columns) if columns is not None else numeric_columns(df)
-    wide = df.agg(*[F.avg(clean_double(c)).alias(c) for c in cols])
+    wide = df.agg(*[mean_double(c).alias(c) for c in cols])
     return (wide.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("mean")) for c in cols]))
         .alias("_m")).select("_m.*")
@@ -103,7 +103,7 @@ def column_means(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 REPORT_COLUMN_MEANS_SQL = with_unique_catalog(
     " SELECT * FROM (" + " UNION ALL ".join(
-        f"SELECT '{c}' AS column_name, AVG({sql_clean(c)}) AS mean FROM u"
+        f"SELECT '{c}' AS column_name, CAST(AVG({sql_exact(c)}) AS DOUBLE) AS mean FROM u"
         for c in NUMERIC_COLUMNS) + ")")
 
 

@@ -19,16 +19,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelens.functions import clean_double
+from tunelens.functions import clean_double, mean_double
 from tunelens.operators.cohorts import Cuts, with_cuts
-from tunelens.operators.dedup import sql_clean, with_unique_catalog
+from tunelens.operators.dedup import sql_clean, sql_exact, with_unique_catalog
 from tunelens.schema import PROFILE_FEATURES
 
 
 def hit_centers(hits: DataFrame, features: Sequence[str] = PROFILE_FEATURES) -> DataFrame:
     """Per genre, the mean of each feature over its hit rows (NaN as NULL)."""
     return hits.groupBy("genre").agg(
-        *[F.avg(clean_double(f)).alias(f"_mu_{f}") for f in features])
+        *[mean_double(f).alias(f"_mu_{f}") for f in features])
 
 
 def distance_to_center(features: Sequence[str] = PROFILE_FEATURES) -> Column:
@@ -68,7 +68,7 @@ def _distance_sql(features: Sequence[str]) -> str:
 
 
 def _center_sql(features: Sequence[str]) -> str:
-    return ", ".join(f"AVG({sql_clean(f)}) AS mu_{f}" for f in features)
+    return ", ".join(f"CAST(AVG({sql_exact(f)}) AS DOUBLE) AS mu_{f}" for f in features)
 
 
 SLEEPER_TRACKS_SQL = with_unique_catalog(
