@@ -119,3 +119,16 @@ def test_counts_and_training_rows(spark, odd):
 def test_track_cohort_labels(spark, odd, scratch_dir):
     assert_same(catalog.track_cohort_labels(spark, odd, scratch_dir),
                 duck(odd, cohorts.TRACK_COHORT_LABELS_SQL))
+
+
+def test_genre_spelling_variants(spark, odd):
+    got = catalog.genre_spelling_variants(spark, odd)
+    assert_same(got, duck(odd, quality.GENRE_SPELLING_VARIANTS_SQL))
+    rows = got.collect()
+    for norm in {r["normalized"] for r in rows}:
+        mine = [r for r in rows if r["normalized"] == norm]
+        assert sum(r["is_main"] for r in mine) == 1 and len(mine) == mine[0]["spellings"]
+
+
+def test_feed_delivery_lag(spark, odd):
+    assert_same(catalog.feed_delivery_lag(spark, odd), duck(odd, quality.FEED_DELIVERY_LAG_SQL))

@@ -132,3 +132,68 @@ def stage_row_counts_sql(cleaned_sql: str) -> str:
         " SELECT 'unique', COUNT(*) FROM u UNION ALL"
         " SELECT 'target_genres', COUNT(*) FROM track_listings WHERE genre IN ('Pop', 'Rap')"
         " UNION ALL SELECT 'cleaned', COUNT(*) FROM c")
+
+
+# Typographic apostrophe folded into the plain one when comparing genre spellings.
+_APOSTROPHES = ("’", "'")
+
+
+def normalized_genre(c: str = "genre") -> Column:
+    """Genre folded for comparison: outer spaces removed, lower case, plain apostrophe."""
+    return F.lower(F.replace(F.trim(F.col(c), F.lit(" ")), F.lit(_APOSTROPHES[0]),
+                             F.lit(_APOSTROPHES[1])))
+
+
+def genre_spelling_variants(listings: DataFrame) -> DataFrame:
+    """Genres stored under more than one spelling.
+
+    Raw listings are grouped by the folded genre; every folded genre with two
+    or more stored spellings gets one row per spelling: its listings, and
+    whether it is the most listed spelling (ties to the smaller spelling).
+    """
+    counts = (listings.where(has_text("genre"))
+              .groupBy(normalized_genre().alias("normalized"), "genre")
+              .agg(F.count(F.lit(1)).alias("listings")))
+    per_norm = counts.groupBy("normalized").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.min(F.struct((-F.col("listings")).alias("_neg"), F.col("genre").alias("genre")))
+        .getField("genre").alias("_main"))
+    return (counts.join(per_norm.where(F.col("spellings") > 1), "normalized", "inner")
+            .select("normalized", "genre", "listings", "spellings",
+                    (F.col("genre") == F.col("_main")).alias("is_main")))
+
+
+GENRE_SPELLING_VARIANTS_SQL = (
+    "WITH c AS (SELECT lower(replace(trim(genre, ' '), '’', '''')) AS normalized, genre,"
+    " COUNT(*) AS listings FROM track_listings WHERE genre IS NOT NULL AND trim(genre, ' ') <> ''"
+    " GROUP BY 1, 2),"
+    " m AS (SELECT normalized, COUNT(*) AS spellings, arg_min(genre, struct_pack(a := -listings,"
+    " b := genre)) AS main FROM c GROUP BY normalized HAVING COUNT(*) > 1)"
+    " SELECT c.normalized, c.genre, c.listings, m.spellings, c.genre = m.main AS is_main"
+    " FROM c JOIN m ON c.normalized = m.normalized")
+
+# A listing counts as late when it lands this long after its snapshot time.
+LATE_AFTER_SECONDS = 2 * 24 * 3600
+
+
+def feed_delivery_lag(listings: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per feed file: rows, late rows, the largest delay and the arrival window.
+
+    The delay is ``received_at - listed_at`` in seconds; rows landing
+    ``late_after`` seconds or more after their snapshot are late.
+    """
+    lag = (F.unix_micros("received_at") - F.unix_micros("listed_at")) / F.lit(1_000_000)
+    return listings.groupBy("feed_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag >= late_after).alias("late_rows"),
+        F.max(lag).cast("double").alias("max_lag_seconds"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"))
+
+
+FEED_DELIVERY_LAG_SQL = (
+    "SELECT feed_file, COUNT(*) AS rows,"
+    " COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(listed_at) >= 172800000000)"
+    " AS late_rows, MAX((epoch_us(received_at) - epoch_us(listed_at)) / 1000000.0)"
+    " AS max_lag_seconds, MIN(received_at) AS first_received_at,"
+    " MAX(received_at) AS last_received_at FROM track_listings GROUP BY feed_file")

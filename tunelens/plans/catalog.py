@@ -143,3 +143,11 @@ def track_cohort_labels(spark: SparkSession, tables_dir: str,
     path = output_dir(spark, "track_cohort_labels", out_dir)
     write_table(labels, path)
     return spark.read.parquet(path)
+
+
+def genre_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.genre_spelling_variants(_listings(spark, tables_dir))
+
+
+def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.feed_delivery_lag(_listings(spark, tables_dir))

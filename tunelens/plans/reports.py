@@ -8,6 +8,7 @@ from Parquet instead of deduplicating again.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -74,11 +75,19 @@ def _store(result: DataFrame, path: str) -> int:
     return result.sparkSession.read.parquet(path).count()
 
 
-def market_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deduplicate once, run and store all fourteen analyses, return their row counts."""
+def market_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  parallelism: int = 4) -> DataFrame:
+    """Deduplicate once, run and store all fourteen analyses, return their row counts.
+
+    The analyses are independent jobs over the stored catalog; up to
+    ``parallelism`` of them are submitted at once so their small final
+    stages overlap instead of leaving the cluster idle.
+    """
     root = output_dir(spark, "market_report", out_dir)
     u = store_unique_catalog(read_table(spark, tables_dir, LISTINGS), f"{root}/unique_catalog")
-    rows = [(name, _store(fn(u), f"{root}/{name}")) for name, fn in ANALYSES.items()]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = pool.map(lambda item: _store(item[1](u), f"{root}/{item[0]}"), ANALYSES.items())
+        rows = list(zip(ANALYSES, counts))
     schema = "analysis string, row_count bigint"
     write_table(spark.createDataFrame(rows, schema), f"{root}/row_counts")
     return spark.read.parquet(f"{root}/row_counts")
