@@ -71,3 +71,17 @@ def test_dashboard_build(spark, tiny, scratch_dir):
     only_query = jobs.dashboard_build(spark, tiny, query_limit=2, skip_ml=True,
                                       out_dir=scratch_dir + "/q").collect()
     assert [r["analysis"] for r in only_query] == ["market_opportunity", "top_items_vs_segment"]
+
+
+def test_default_roles_on_an_analysis_result(spark, sf001):
+    result = analyses.hit_rate_by_key(spark, sf001)
+    assert reports.default_roles(result) == ("genre", "key", "hit_rate")
+    grid = reports.pivot_mean(result, None, None, None).collect()
+    genres = {r["genre"] for r in grid}
+    keys = {r["key"] for r in grid}
+    assert len(grid) == len(genres) * len(keys)
+    longs = reports.series(result, None, None)
+    assert longs.count() == 2 * result.count()
+    top = reports.top_values(result, None, None, k=3, columns=None).collect()
+    assert [r["hit_rate"] for r in top] == sorted((r["hit_rate"] for r in result.collect()),
+                                                  reverse=True)[:3]

@@ -27,15 +27,28 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
-def pivot_mean(df: DataFrame, row: str = "genre", col: str = "time_signature",
-               measure: str = "popularity") -> DataFrame:
+def default_roles(df: DataFrame) -> tuple[str | None, str | None, str | None]:
+    """(label, pivot, measure) of a report input: the first and second
+    non-numeric columns and the last numeric column, by Spark type."""
+    numeric = numeric_columns(df)
+    other = [c for c in df.columns if c not in numeric]
+    return (other[0] if other else None, other[1] if len(other) > 1 else None,
+            numeric[-1] if numeric else None)
+
+
+def pivot_mean(df: DataFrame, row: str | None = "genre", col: str | None = "time_signature",
+               measure: str | None = "popularity") -> DataFrame:
     """Mean of ``measure`` for every (row value, column value) pair, 0.0 when empty.
 
+    A role given as None takes its default from ``default_roles``.
+
     Like a pivot, the column category's distinct values are collected (their
     number checked against ``PIVOT_MAX_VALUES``); each row value is paired
     with all of them by exploding that literal list, so no join of two
     category sets is needed.
     """
+    roles = default_roles(df)
+    row, col, measure = row or roles[0], col or roles[1], measure or roles[2]
     rows = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
     values = [r[0] for r in rows.select(col).distinct().limit(PIVOT_MAX_VALUES + 1).collect()]
     if len(values) > PIVOT_MAX_VALUES:
@@ -60,9 +73,15 @@ REPORT_PIVOT_MEAN_SQL = with_unique_catalog(
     " AND c.time_signature = t.time_signature")
 
 
-def series(df: DataFrame, label: str = "track_id",
-           measures: Sequence[str] = AUDIO_FEATURES) -> DataFrame:
-    """One (label, series, value) row per input row and measure; NULL and NaN stay."""
+def series(df: DataFrame, label: str | None = "track_id",
+           measures: Sequence[str] | None = AUDIO_FEATURES) -> DataFrame:
+    """One (label, series, value) row per input row and measure; NULL and NaN stay.
+
+    Without a label or measures, the first non-numeric column labels every
+    numeric column.
+    """
+    label = label or default_roles(df)[0]
+    measures = list(measures) if measures is not None else numeric_columns(df)
     return df.select(
         F.col(label).alias("label"),
         F.explode(F.array(*[F.struct(F.lit(m).alias("series"),
@@ -78,10 +97,18 @@ REPORT_SERIES_SQL = with_unique_catalog(
     + ", ".join(AUDIO_FEATURES) + "))")
 
 
-def top_values(df: DataFrame, measure: str = "popularity", key: str = "track_id",
-               k: int = 12, columns: Sequence[str] = ("track_id", "genre", "artist_name",
-                                                     "track_name", "popularity")) -> DataFrame:
-    """The ``k`` rows with the largest measure, NULL last, ties by key."""
+def top_values(df: DataFrame, measure: str | None = "popularity", key: str | None = "track_id",
+               k: int = 12, columns: Sequence[str] | None = ("track_id", "genre", "artist_name",
+                                                            "track_name", "popularity")
+               ) -> DataFrame:
+    """The ``k`` rows with the largest measure, NULL last, ties by key.
+
+    Without a measure or key, the last numeric and the first non-numeric
+    column are used, and all columns are kept.
+    """
+    roles = default_roles(df)
+    measure, key = measure or roles[2], key or roles[0]
+    columns = list(columns) if columns is not None else df.columns
     return (df.orderBy(F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_first())
             .limit(k).select(*columns))
 

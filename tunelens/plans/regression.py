@@ -38,8 +38,9 @@ class Prepared:
     names: list[str]
 
 
-def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
-    sides = _sides(spark, tables_dir)
+def prepare(spark: SparkSession, tables_dir: str, sides: DataFrame | None = None) -> Prepared:
+    """Fit the encoding on the train side and encode both sides."""
+    sides = sides if sides is not None else _sides(spark, tables_dir)
     train = sides.where(F.col("side") == "train").drop("side")
     test = sides.where(F.col("side") == "test").drop("side")
     encoder = encoding.fit_encoding(train)
@@ -115,7 +116,7 @@ def popularity_model_run(spark: SparkSession, tables_dir: str,
     sides = _sides(spark, tables_dir)
     write_table(side_sizes(sides), output_dir(spark, "regression/split_sizes", out_dir))
     write_table(label_summary(sides), output_dir(spark, "regression/label_summary", out_dir))
-    prep = prepare(spark, tables_dir)
+    prep = prepare(spark, tables_dir, sides)
     net = models.fit_elastic_net(prep.train)
     gbt = models.fit_gbt(prep.train)
     stored = {}

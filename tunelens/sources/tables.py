@@ -24,9 +24,11 @@ def shared_dir(spark: SparkSession) -> str:
     own, which is then also used as its checkpoint directory.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if conf:
+        if not current:
+            spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
