@@ -132,3 +132,28 @@ def test_genre_spelling_variants(spark, odd):
 
 def test_feed_delivery_lag(spark, odd):
     assert_same(catalog.feed_delivery_lag(spark, odd), duck(odd, quality.FEED_DELIVERY_LAG_SQL))
+
+
+def test_csv_file_read_modes(spark, sf001, scratch_dir):
+    from tunelens.sources.csv_files import read_catalog_csv, write_catalog_csv
+    u = analyses.unique(spark, sf001)
+    path = f"{scratch_dir}/csv"
+    write_catalog_csv(u, path)
+    quoted = read_catalog_csv(spark, path, "quoted")
+    assert quoted.count() == u.count()
+    strict = read_catalog_csv(spark, path, "strict")
+    assert strict.columns == u.columns and strict.count() >= u.count()
+    inferred = read_catalog_csv(spark, path, "inferred")
+    assert inferred.columns == u.columns
+    assert dict(inferred.dtypes)["danceability"] == "double"
+
+
+def test_feed_line_modes(spark, sf001):
+    from tunelens.sources import feed
+    lines = spark.read.parquet(f"{sf001}/feed_lines.parquet")
+    strict = feed.load_feed_strict(lines)
+    physical = feed.physical_records(lines).count()
+    assert strict.count() == physical
+    inferred = feed.load_feed_inferred(lines)
+    assert inferred.columns == CATALOG_SCHEMA.names
+    assert inferred.count() == physical
