@@ -157,3 +157,14 @@ def test_feed_line_modes(spark, sf001):
     inferred = feed.load_feed_inferred(lines)
     assert inferred.columns == CATALOG_SCHEMA.names
     assert inferred.count() == physical
+
+
+def test_genre_restricted_dedup_equals_filtered_dedup(spark, odd):
+    raw = spark.read.parquet(f"{odd}/track_listings.parquet")
+    full = unique_catalog(raw)
+    for genres, cols in ((["Pop", "Rap"], None), (["R&B"], ["genre", "popularity"]),
+                         (["Dance", "pop", " "], ["genre", "popularity", "key"]),
+                         (["No such genre"], None)):
+        got = unique_catalog(raw, cols, genres)
+        want = full.where(F.col("genre").isin(genres)).select(*got.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

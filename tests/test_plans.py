@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 
 import pytest
 
 from tunelens.plans import analyses
 
-JOBS = [n for n in dir(analyses) if not n.startswith("_") and callable(getattr(analyses, n))
-        and n not in ("unique", "thresholds", "unique_catalog", "read_table")
-        and getattr(getattr(analyses, n), "__module__", "") == analyses.__name__]
+
+def _is_job(name: str) -> bool:
+    fn = getattr(analyses, name)
+    if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != analyses.__name__:
+        return False
+    return list(inspect.signature(fn).parameters) == ["spark", "tables_dir"] and name not in (
+        "thresholds",)
+
+
+JOBS = [n for n in dir(analyses) if _is_job(n)]
 
 
 def plan_of(df) -> str:

@@ -19,7 +19,7 @@ and shuffles only those columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,22 +58,43 @@ def keep_prefix(columns: Iterable[str] | None) -> list[str]:
     return KEEP_ORDER[: last + 1]
 
 
-def unique_catalog(listings: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+def unique_catalog(listings: DataFrame, columns: Iterable[str] | None = None,
+                   genres: Sequence[str] | None = None) -> DataFrame:
     """One row per track id under the keep rule.
 
     ``columns`` restricts the output to the named catalog columns (plus
     ``track_id``); the values are exactly those of the full result.  With the
     default the 18 catalog columns come out in table order.
+
+    ``genres`` keeps only tracks whose kept genre is one of them, equal to
+    filtering the full result.  The same single aggregate then computes, per
+    track, the first genre over all of its listings (a narrow value) and the
+    keep-rule minimum over its listings of the wanted genres only; a track
+    stays when the two agree.  Rows of other genres never enter the wide
+    part of the shuffle.
     """
     prefix = keep_prefix(columns)
     out_cols = CATALOG_COLUMNS if columns is None else [
         c for c in CATALOG_COLUMNS if c == "track_id" or c in set(columns)
     ]
+    if genres is not None:
+        if "genre" not in prefix:
+            prefix = ["genre"]
+        wanted = F.col("genre").isin(list(genres))
+        kept = listings.groupBy("track_id").agg(
+            F.min(F.struct(F.col("genre").alias("genre"))).alias("_first"),
+            F.min(F.when(wanted, F.struct(*_order_fields(prefix)))).alias("_kept"),
+        ).where(F.col("_kept.genre") == F.col("_first.genre")).drop("_first")
+        return _unpack(kept, out_cols)
     if not prefix:
         return listings.select("track_id").distinct()
     kept = listings.groupBy("track_id").agg(
         F.min(F.struct(*_order_fields(prefix))).alias("_kept")
     )
+    return _unpack(kept, out_cols)
+
+
+def _unpack(kept: DataFrame, out_cols: list[str]) -> DataFrame:
     exprs = []
     for name in out_cols:
         if name == "track_id":

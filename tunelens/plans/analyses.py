@@ -2,16 +2,19 @@
 
 Each job deduplicates only the columns its analysis reads (the keep rule's
 shortest covering prefix), so Parquet scans and the dedup shuffle carry just
-those columns.
+those columns; jobs about a few genres also name them, so only those genres'
+rows travel wide through the dedup shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.operators import cohorts, segments, similarity
 from tunelens.operators.dedup import unique_catalog
-from tunelens.schema import AUDIO_FEATURES, CATALOG_COLUMNS
+from tunelens.schema import AUDIO_FEATURES, CATALOG_COLUMNS, DEFAULT_CUTS
 from tunelens.sources.tables import LISTINGS, THRESHOLDS, read_table
 
 SCORE = ["genre", "popularity"]
@@ -21,33 +24,54 @@ FEATURES = ["genre", "popularity", *AUDIO_FEATURES]
 MOOD = ["genre", "popularity", "energy", "valence"]
 
 
-def unique(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The unique catalog of a folder's listings, restricted to ``columns``."""
-    return unique_catalog(read_table(spark, tables_dir, LISTINGS), columns)
+PAIR = list(DEFAULT_CUTS)
+
+# Most threshold genres that are written into the dedup as a literal list.
+GENRE_LIST_LIMIT = 1000
+
+
+def unique(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
+           genres: Sequence[str] | None = None) -> DataFrame:
+    """The unique catalog of a folder's listings, restricted to ``columns``
+    and, when given, to tracks kept under one of ``genres``."""
+    return unique_catalog(read_table(spark, tables_dir, LISTINGS), columns, genres)
 
 
 def thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, THRESHOLDS)
 
 
+def table_genres(table: DataFrame) -> list[str] | None:
+    """The genres of a threshold table when there are few enough to list."""
+    rows = table.select("genre").distinct().limit(GENRE_LIST_LIMIT + 1).collect()
+    return None if len(rows) > GENRE_LIST_LIMIT else [r[0] for r in rows]
+
+
+def _with_table(spark: SparkSession, tables_dir: str,
+                columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    table = thresholds(spark, tables_dir)
+    return unique(spark, tables_dir, columns, table_genres(table)), table
+
+
 def market_opportunity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.market_opportunity(unique(spark, tables_dir, SCORE))
 
 
 def top_items_vs_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.top_items_vs_segment(unique(spark, tables_dir, ITEM))
+    return segments.top_items_vs_segment(
+        unique(spark, tables_dir, ITEM, ["Pop", "Rock", "Rap"]))
 
 
 def segment_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_percentiles(unique(spark, tables_dir, SCORE))
+    return segments.segment_percentiles(unique(spark, tables_dir, SCORE, PAIR))
 
 
 def single_segment_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.single_segment_percentiles(unique(spark, tables_dir, SCORE))
+    return segments.single_segment_percentiles(unique(spark, tables_dir, SCORE, ["R&B"]))
 
 
 def emerging_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.emerging_artists(unique(spark, tables_dir, ARTIST))
+    return segments.emerging_artists(unique(spark, tables_dir, ARTIST, PAIR))
 
 
 def genre_score_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,27 +87,27 @@ def artist_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hit_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.hit_profile(unique(spark, tables_dir, FEATURES))
+    return cohorts.hit_profile(unique(spark, tables_dir, FEATURES, PAIR))
 
 
 def hit_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.hit_contrast(unique(spark, tables_dir, FEATURES))
+    return cohorts.hit_contrast(unique(spark, tables_dir, FEATURES, PAIR))
 
 
 def near_hit_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.near_hit_profile(unique(spark, tables_dir, FEATURES))
+    return cohorts.near_hit_profile(unique(spark, tables_dir, FEATURES, PAIR))
 
 
 def near_hit_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.near_hit_contrast(unique(spark, tables_dir, FEATURES))
+    return cohorts.near_hit_contrast(unique(spark, tables_dir, FEATURES, PAIR))
 
 
 def mood_quadrants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.mood_quadrants(unique(spark, tables_dir, MOOD))
+    return cohorts.mood_quadrants(unique(spark, tables_dir, MOOD, PAIR))
 
 
 def best_mood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.best_mood(unique(spark, tables_dir, MOOD))
+    return cohorts.best_mood(unique(spark, tables_dir, MOOD, PAIR))
 
 
 def genre_mood_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,34 +115,31 @@ def genre_mood_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hit_rate_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.hit_rate_by_key(unique(spark, tables_dir, ["genre", "popularity", "key"]))
+    return cohorts.hit_rate_by_key(
+        unique(spark, tables_dir, ["genre", "popularity", "key"], PAIR))
 
 
 def hit_rate_by_time_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.hit_rate_by_time_signature(
-        unique(spark, tables_dir, ["genre", "popularity", "time_signature"]))
+        unique(spark, tables_dir, ["genre", "popularity", "time_signature"], PAIR))
 
 
 def hit_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["genre", "popularity", "key", "mode", "time_signature"]
-    return cohorts.hit_rate_by_category(unique(spark, tables_dir, cols),
-                                        thresholds(spark, tables_dir))
+    return cohorts.hit_rate_by_category(*_with_table(spark, tables_dir, cols))
 
 
 def cohort_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.cohort_feature_means(unique(spark, tables_dir, FEATURES),
-                                        thresholds(spark, tables_dir))
+    return cohorts.cohort_feature_means(*_with_table(spark, tables_dir, FEATURES))
 
 
 def genre_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.genre_scorecard(unique(spark, tables_dir, SCORE),
-                                   thresholds(spark, tables_dir))
+    return cohorts.genre_scorecard(*_with_table(spark, tables_dir, SCORE))
 
 
 def sleeper_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return similarity.sleeper_tracks(unique(spark, tables_dir, CATALOG_COLUMNS))
+    return similarity.sleeper_tracks(unique(spark, tables_dir, CATALOG_COLUMNS, ["R&B"]))
 
 
 def sleeper_tracks_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return similarity.sleeper_tracks_by_genre(unique(spark, tables_dir, CATALOG_COLUMNS),
-                                              thresholds(spark, tables_dir))
+    return similarity.sleeper_tracks_by_genre(*_with_table(spark, tables_dir, CATALOG_COLUMNS))
