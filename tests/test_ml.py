@@ -107,3 +107,21 @@ def test_predictions_keep_every_test_row(spark, sf001):
     assert pred.count() == test.count()
     assert pred.where(F.col("prediction").isNull()).count() == 0
     assert metrics.regression_metrics(pred).collect()[0]["r2"] > 0
+
+
+def test_elastic_net_coefficients(spark, sf001):
+    coef = regression.ml_elastic_net(spark, sf001).collect()
+    prep = regression.prepare(spark, sf001)
+    assert [r["feature"] for r in coef] == prep.names + ["intercept"]
+    again = regression.ml_elastic_net(spark, sf001).collect()
+    assert [r["coefficient"] for r in coef] == pytest.approx([r["coefficient"] for r in again])
+    weights = {r["feature"]: abs(r["coefficient"]) for r in coef if r["feature"] != "intercept"}
+    assert max(weights, key=weights.get) == "danceability"
+
+
+def test_gbt_summary(spark, sf001):
+    row = regression.ml_gbt(spark, sf001).collect()[0]
+    assert (row["trees"], row["depth_limit"]) == (50, 5)
+    train = split_sides(regression.training(spark, sf001)).where("side = 'train'")
+    sd = train.agg(F.stddev_samp("popularity")).collect()[0][0]
+    assert row["train_rmse"] < sd

@@ -10,7 +10,6 @@ from tunelens.functions.numeric import (
     mean_double,
     mean_of,
     round_places,
-    safe_divide,
 )
 from tunelens.functions.text import has_text, trim_spaces
 
@@ -23,6 +22,5 @@ __all__ = [
     "mean_of",
     "mood_quadrant",
     "round_places",
-    "safe_divide",
     "trim_spaces",
 ]

@@ -1,4 +1,4 @@
-"""Numeric helpers: NaN handling, rounding and safe division."""
+"""Numeric helpers: NaN handling, exact means and rounding."""
 
 from __future__ import annotations
 
@@ -50,8 +50,3 @@ def round_places(c: str | Column, places: int) -> Column:
     """
     col = _col(c)
     return F.round(col, places).cast("double")
-
-
-def safe_divide(a: str | Column, b: str | Column) -> Column:
-    """a / b as a double, NULL when b is zero or NULL."""
-    return F.try_divide(_col(a).cast("double"), _col(b).cast("double"))

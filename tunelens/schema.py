@@ -83,12 +83,3 @@ DEFAULT_CUTS = {"Pop": (72, 77), "Rap": (63, 73)}
 
 # Mood quadrant labels in report order.
 MOODS = ["HAPPY-ENERGETIC", "DARK-ENERGETIC", "CHILL-HAPPY", "SAD-CHILL"]
-
-
-def field_type(name: str) -> T.DataType:
-    """Spark type of a catalog column."""
-    return CATALOG_SCHEMA[name].dataType
-
-
-def is_numeric(name: str) -> bool:
-    return isinstance(field_type(name), T.NumericType)
