@@ -126,3 +126,16 @@ def test_unseen_category_uses_extra_slot(spark):
     pred = models.predict(models.fit_elastic_net(scaled.transform(train)), scaled.transform(test))
     value = pred.collect()[0]["prediction"]
     assert value is not None and not math.isnan(value)
+
+
+def test_large_threshold_table_is_joined(spark, odd):
+    from tunelens.plans import analyses
+    u = analyses.unique(spark, odd)
+    # A made-up table larger than the literal limit: the two real genres plus fillers.
+    rows = [("Pop", 67, 75), ("Rap", 64, 72)] + [(f"Filler {i}", 10, 20) for i in range(250)]
+    table = spark.createDataFrame(rows, "genre string, p75 int, p90 int")
+    assert cohorts.literal_cuts(table) is None
+    joined = cohorts.cohort_feature_means(u, table)
+    literal = cohorts.cohort_feature_means(u, {"Pop": (67, 75), "Rap": (64, 72)})
+    assert joined.exceptAll(literal).count() == 0 and literal.exceptAll(joined).count() == 0
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()

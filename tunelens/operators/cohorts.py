@@ -46,6 +46,9 @@ from tunelens.schema import (
 # Largest threshold table that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 100_000
 
+# Largest threshold table that is compiled into literal CASE expressions.
+LITERAL_ROW_LIMIT = 200
+
 Cuts = Mapping[str, tuple[int, int]] | DataFrame
 
 
@@ -61,13 +64,37 @@ def join_small(big: DataFrame, small: DataFrame, on: str | list[str], how: str =
     return big.join(small, on, how)
 
 
+def literal_cuts(table: DataFrame, max_rows: int = LITERAL_ROW_LIMIT
+                 ) -> dict[str, tuple[int, int]] | None:
+    """A threshold table as a ``{genre: (p75, p90)}`` mapping, if it is small.
+
+    At most ``max_rows + 1`` rows are fetched; a larger table returns None and
+    is joined instead.
+    """
+    rows = table.select("genre", "p75", "p90").limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return {r["genre"]: (int(r["p75"]), int(r["p90"])) for r in rows
+            if r["genre"] is not None}
+
+
 def with_cuts(df: DataFrame, cuts: Cuts) -> DataFrame:
-    """Keep rows of genres that have cuts and attach their ``p75`` and ``p90``."""
+    """Keep rows of genres that have cuts and attach their ``p75`` and ``p90``.
+
+    A mapping, or a threshold table small enough to be read as one, becomes
+    CASE expressions; a larger table is joined by genre.
+    """
     if isinstance(cuts, DataFrame):
-        table = cuts.select("genre", F.col("p75").cast("int").alias("p75"),
-                            F.col("p90").cast("int").alias("p90"))
-        return join_small(df, table, "genre")
+        mapping = literal_cuts(cuts)
+        if mapping is None:
+            table = cuts.select("genre", F.col("p75").cast("int").alias("p75"),
+                                F.col("p90").cast("int").alias("p90"))
+            return join_small(df, table, "genre")
+        cuts = mapping
     genres = list(cuts)
+    if not genres:
+        return df.where(F.lit(False)).withColumns(
+            {"p75": F.lit(None).cast("int"), "p90": F.lit(None).cast("int")})
     p75 = cut_case("genre", {g: c[0] for g, c in cuts.items()})
     p90 = cut_case("genre", {g: c[1] for g, c in cuts.items()})
     return df.where(F.col("genre").isin(genres)).withColumns({"p75": p75, "p90": p90})

@@ -41,16 +41,19 @@ def thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, THRESHOLDS)
 
 
-def table_genres(table: DataFrame) -> list[str] | None:
-    """The genres of a threshold table when there are few enough to list."""
-    rows = table.select("genre").distinct().limit(GENRE_LIST_LIMIT + 1).collect()
-    return None if len(rows) > GENRE_LIST_LIMIT else [r[0] for r in rows]
-
-
 def _with_table(spark: SparkSession, tables_dir: str,
-                columns: list[str]) -> tuple[DataFrame, DataFrame]:
+                columns: list[str]) -> tuple[DataFrame, cohorts.Cuts]:
+    """The unique catalog of the threshold genres and the cut-offs.
+
+    A small threshold table is read once and used both as the genre list of
+    the dedup and as literal cut-offs; a large one is joined.
+    """
     table = thresholds(spark, tables_dir)
-    return unique(spark, tables_dir, columns, table_genres(table)), table
+    cuts = cohorts.literal_cuts(table, GENRE_LIST_LIMIT)
+    if cuts is None or len(cuts) > cohorts.LITERAL_ROW_LIMIT:
+        genres = list(cuts) if cuts is not None else None
+        return unique(spark, tables_dir, columns, genres), table
+    return unique(spark, tables_dir, columns, list(cuts)), cuts
 
 
 def market_opportunity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +137,8 @@ def cohort_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def genre_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.genre_scorecard(*_with_table(spark, tables_dir, SCORE))
+    u, _ = _with_table(spark, tables_dir, SCORE)
+    return cohorts.genre_scorecard(u, thresholds(spark, tables_dir))
 
 
 def sleeper_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
