@@ -19,7 +19,8 @@ share of all lines), the parser runs a two-level prefix scan:
 3. The summaries are joined back to their lines, which fixes each line's
    record and each record's number within its file.
 
-Only the lines of one record are then gathered, and fields are split with
+Only records that open a quoted line break gather their lines (a record
+whose first line holds an even number of quotes ends there); fields are split with
 built-in string functions: a comma split, with quoted pieces merged back by
 a higher-order ``aggregate`` on records that contain quotes at all.  Values
 are validated with patterns and cast with ``try_cast``; nothing runs in
@@ -99,25 +100,31 @@ def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -
     )
     even = F.col("_e") == 0
     placed = scanned.join(chunks, ["feed_file", "_chunk"], "inner").select(
-        "feed_file", "line_no", "text", "_data",
+        "feed_file", "line_no", "text", "_data", "_q",
         F.when(even, F.col("_start0")).otherwise(F.col("_start1")).alias("_is_start"),
         F.coalesce(F.when(even, F.col("_rs0")).otherwise(F.col("_rs1")),
                    F.col("_prev_start")).alias("record_start"),
         (F.col("_rec_before") + F.when(even, F.col("_rc0")).otherwise(F.col("_rc1")))
         .alias("_ordinal"),
     )
+    # A record whose first line holds an even number of quotes ends on that
+    # line; only the rare records that open a quoted line break are gathered.
+    whole = F.col("_is_start") & ((F.col("_q") % 2) == 0)
+    single = placed.where(whole & F.col("_data")).select(
+        "feed_file", "record_start", F.col("_ordinal").alias("record_no"), "text",
+        F.lit(1).cast("bigint").alias("n_lines"))
     first = F.col("line_no") == F.col("record_start")
-    records = placed.groupBy("feed_file", "record_start").agg(
+    spanning = placed.where(~whole).groupBy("feed_file", "record_start").agg(
         F.max(F.when(first, F.col("_data"))).alias("_data"),
         F.max(F.when(first, F.col("_ordinal"))).alias("record_no"),
         F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_parts"),
         F.count(F.lit(1)).alias("n_lines"),
-    )
-    return records.where(F.col("_data")).select(
+    ).where(F.col("_data")).select(
         "feed_file", "record_start", "record_no",
         F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"),
         "n_lines",
     )
+    return single.unionByName(spanning)
 
 
 def split_fields(text: Column) -> Column:
