@@ -27,13 +27,8 @@ from tunelens.functions import (
     mood_quadrant,
     round_places,
 )
-from tunelens.operators.dedup import (
-    sql_clean,
-    sql_exact,
-    sql_round,
-    sql_trim,
-    with_unique_catalog,
-)
+from tunelens.operators.dedup import with_unique_catalog
+from tunelens.operators.sql_forms import sql_clean, sql_exact, sql_round, sql_trim
 from tunelens.schema import (
     AUDIO_FEATURES,
     CATEGORY_COLUMNS,

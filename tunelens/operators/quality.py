@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.functions import has_text
-from tunelens.operators.dedup import UNIQUE_CATALOG_SQL, sql_trim
+from tunelens.operators.dedup import UNIQUE_CATALOG_SQL
+from tunelens.operators.sql_forms import sql_trim
 from tunelens.schema import AUDIO_FEATURES, CATALOG_COLUMNS, CATEGORY_COLUMNS
 
 REQUIRED = [*AUDIO_FEATURES, *CATEGORY_COLUMNS]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunelens.functions import mean_double
-from tunelens.operators.dedup import sql_exact, sql_round, with_unique_catalog
+from tunelens.operators.dedup import with_unique_catalog
+from tunelens.operators.sql_forms import sql_exact, sql_round
 from tunelens.schema import AUDIO_FEATURES, CATALOG_SCHEMA
 
 # Most distinct values a pivot column may have (as Spark's pivot allows).

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.functions import has_text, round_places, trim_spaces
-from tunelens.operators.dedup import sql_round, sql_trim, with_unique_catalog
+from tunelens.operators.dedup import with_unique_catalog
+from tunelens.operators.sql_forms import sql_round, sql_trim
 
 
 def _scored(u: DataFrame) -> DataFrame:

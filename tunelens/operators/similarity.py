@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tunelens.functions import clean_double, mean_double
 from tunelens.operators.cohorts import Cuts, with_cuts
-from tunelens.operators.dedup import sql_clean, sql_exact, with_unique_catalog
+from tunelens.operators.dedup import with_unique_catalog
+from tunelens.operators.sql_forms import sql_clean, sql_exact
 from tunelens.schema import PROFILE_FEATURES
 
 
