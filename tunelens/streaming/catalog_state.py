@@ -23,9 +23,11 @@ never drops a row.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tunelens.operators.dedup import KEEP_ORDER, unique_catalog
 from tunelens.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
 
+# The state function runs in Python workers; pickling this module by value
+# ships it with the function, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LISTING_SCHEMA = T.StructType(list(CATALOG_SCHEMA.fields) + [
     T.StructField("feed_file", T.StringType()),
     T.StructField("listed_at", T.TimestampType()),
@@ -103,21 +109,19 @@ def merge_track(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[
     if best is None or (old is not None and _order_key(best) == _order_key(old)):
         return
     state.update(tuple(best[c] for c in STATE_SCHEMA.names))
-    change = {"track_id": key[0]}
+    change: dict[str, list] = {"track_id": [key[0]]}
     for c in _OTHERS:
         v = best[c]
         if c in _DOUBLES:
-            change[f"{c}__nan"] = v is not None and math.isnan(v)
-            change[c] = None if v is None or math.isnan(v) else v
+            nan = v is not None and math.isnan(v)
+            change[f"{c}__nan"] = [nan]
+            change[c] = [None if v is None or nan else v]
         else:
-            change[c] = v
-    change["had_old"] = old is not None
-    change["old_genre"] = old["genre"] if old is not None else None
-    change["old_popularity"] = old["popularity"] if old is not None else None
-    frame = pd.DataFrame([change], columns=CHANGE_SCHEMA.names)
-    for c in _INTS + ["old_popularity"]:
-        frame[c] = frame[c].astype("Int64")
-    yield frame
+            change[c] = [v]
+    change["had_old"] = [old is not None]
+    change["old_genre"] = [old["genre"] if old is not None else None]
+    change["old_popularity"] = [old["popularity"] if old is not None else None]
+    yield pd.DataFrame(change, columns=CHANGE_SCHEMA.names, dtype=object)
 
 
 def _restore(changes: DataFrame) -> DataFrame:
