@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import glob
 import os
 
 from tests.oracle import assert_same, duck, spark_rows
@@ -18,8 +19,9 @@ from tunelens.schema import CATALOG_SCHEMA
 def test_dedup_stores_table_and_counts(spark, odd, scratch_dir):
     stored = catalog.catalog_dedup(spark, odd, scratch_dir)
     assert_same(stored, duck(odd, CATALOG_DEDUP_SQL))
+    [run] = glob.glob(f"{scratch_dir}/unique_catalog/run-*")
     counts = {r["stage"]: r["row_count"]
-              for r in spark.read.parquet(f"{scratch_dir}/unique_catalog_counts").collect()}
+              for r in spark.read.parquet(f"{run}/counts").collect()}
     raw = spark.read.parquet(f"{odd}/track_listings.parquet")
     assert counts == {"raw": raw.count(), "unique": stored.count()}
 
@@ -81,10 +83,14 @@ def test_export_by_genre_round_trips(spark, odd, scratch_dir):
     a = sorted(spark_rows(u)[1], key=repr)
     assert a == sorted(spark_rows(back)[1], key=repr)
     genres = [r[0] for r in u.select("genre").distinct().collect()]
+    [run] = glob.glob(f"{scratch_dir}/catalog_by_genre/run-*")
     for g in [g for g in genres if g is not None][:5] + [""]:
-        one = catalog.read_genre_export(spark, f"{scratch_dir}/catalog_by_genre", g)
+        one = catalog.read_genre_export(spark, run, g)
         assert one.count() == u.where(u.genre == g).count()
-    assert os.path.isdir(f"{scratch_dir}/catalog_by_genre/genre=__HIVE_DEFAULT_PARTITION__")
+    assert os.path.isdir(f"{run}/genre=__HIVE_DEFAULT_PARTITION__")
+    again = catalog.catalog_export_by_genre(spark, odd, scratch_dir)
+    assert again.count() == u.count()
+    assert len(glob.glob(f"{scratch_dir}/catalog_by_genre/run-*")) == 2
 
 
 def test_csv_round_trip(spark, odd, scratch_dir):
@@ -98,7 +104,8 @@ def test_csv_round_trip(spark, odd, scratch_dir):
 def test_listing_quarantine(spark, odd, scratch_dir):
     failed = catalog.listing_quarantine(spark, odd, scratch_dir)
     assert_same(failed, duck(odd, quality.LISTING_QUARANTINE_SQL))
-    clean = spark.read.parquet(f"{scratch_dir}/listings_clean")
+    [run] = glob.glob(f"{scratch_dir}/listing_quarantine/run-*")
+    clean = spark.read.parquet(f"{run}/clean")
     raw = spark.read.parquet(f"{odd}/track_listings.parquet")
     assert clean.count() + failed.count() == raw.count()
     assert clean.unionByName(failed.drop("reason")).exceptAll(raw).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 
 from tests.oracle import assert_same, duck
@@ -45,8 +47,9 @@ def test_market_report_stores_every_analysis(spark, sf001, scratch_dir):
               for r in jobs.market_report(spark, sf001, scratch_dir).collect()}
     assert sorted(counts) == sorted(jobs.ANALYSES)
 
+    [run] = glob.glob(f"{scratch_dir}/market_report/run-*")
     for name in ("hit_profile", "sleeper_tracks", "hit_rate_by_key"):
-        stored = spark.read.parquet(f"{scratch_dir}/market_report/{name}")
+        stored = spark.read.parquet(f"{run}/{name}")
         assert stored.count() == counts[name]
         want = getattr(analyses, name)(spark, sf001)
         assert stored.exceptAll(want).count() == 0

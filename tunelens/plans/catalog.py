@@ -31,16 +31,17 @@ def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_unique_catalog(listings: DataFrame, path: str) -> DataFrame:
     """Write the unique catalog and its raw/unique row counts; return the stored table.
 
-    The counts land in ``<path>_counts``; the returned DataFrame reads the
-    written files, so later work starts from them, not from the dedup plan.
+    The catalog lands in ``<path>/catalog`` and the counts in
+    ``<path>/counts``; the returned DataFrame reads the written files, so
+    later work starts from them, not from the dedup plan.
     """
     spark = listings.sparkSession
-    write_table(unique_catalog(listings), path)
-    stored = spark.read.parquet(path)
+    write_table(unique_catalog(listings), f"{path}/catalog")
+    stored = spark.read.parquet(f"{path}/catalog")
     counts = (listings.agg(F.lit("raw").alias("stage"), F.count(F.lit(1)).alias("row_count"))
               .unionByName(stored.agg(F.lit("unique").alias("stage"),
                                       F.count(F.lit(1)).alias("row_count"))))
-    write_table(counts.coalesce(1), f"{path}_counts")
+    write_table(counts.coalesce(1), f"{path}/counts")
     return stored
 
 
@@ -63,7 +64,11 @@ CATALOG_AS_OF_SQL = CATALOG_DEDUP_SQL.replace(
 
 
 def export_by_genre(u: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``u`` in one folder per genre value as stored."""
+    """Write ``u`` to the new folder ``path``, one subfolder per genre value as stored.
+
+    Each export is a complete new folder tree, so it replaces the previous
+    export as a whole for every reader of the new path.
+    """
     folder = F.when(F.col("genre") == F.lit(""), F.lit(EMPTY_GENRE_FOLDER)).otherwise(
         F.col("genre"))
     write_table(u.withColumn("genre", folder), path, partition_by=["genre"])
@@ -107,10 +112,10 @@ def listing_quarantine(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Split the listings into a clean table and a quarantine table with reasons."""
     clean, failed = quality.split_listings(_listings(spark, tables_dir))
-    write_table(clean, output_dir(spark, "listings_clean", out_dir))
-    path = output_dir(spark, "listings_quarantine", out_dir)
-    write_table(failed, path)
-    return spark.read.parquet(path)
+    root = output_dir(spark, "listing_quarantine", out_dir)
+    write_table(clean, f"{root}/clean")
+    write_table(failed, f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def multi_genre_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:

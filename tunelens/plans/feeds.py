@@ -33,11 +33,11 @@ def feed_csv_load_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, tables_dir: str,
                     out_dir: str | None = None) -> DataFrame:
     """Store the quarantined feed records and a count of records per reason."""
-    path = output_dir(spark, "feed_quarantine", out_dir)
-    write_table(feed.quarantine_feed(_lines(spark, tables_dir)), path)
-    stored = spark.read.parquet(path)
+    root = output_dir(spark, "feed_quarantine", out_dir)
+    write_table(feed.quarantine_feed(_lines(spark, tables_dir)), f"{root}/records")
+    stored = spark.read.parquet(f"{root}/records")
     write_table(stored.groupBy("reason").agg(F.count(F.lit(1)).alias("records")),
-                f"{path}_by_reason")
+                f"{root}/by_reason")
     return stored
 
 

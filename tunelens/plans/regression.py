@@ -113,20 +113,20 @@ def ml_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def popularity_model_run(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """The whole regression, storing predictions, importances, split sizes and label stats."""
+    root = output_dir(spark, "regression", out_dir)
     sides = _sides(spark, tables_dir)
-    write_table(side_sizes(sides), output_dir(spark, "regression/split_sizes", out_dir))
-    write_table(label_summary(sides), output_dir(spark, "regression/label_summary", out_dir))
+    write_table(side_sizes(sides), f"{root}/split_sizes")
+    write_table(label_summary(sides), f"{root}/label_summary")
     prep = prepare(spark, tables_dir, sides)
     net = models.fit_elastic_net(prep.train)
     gbt = models.fit_gbt(prep.train)
     stored = {}
     for name, model in (("elastic_net", net), ("gbt", gbt)):
-        path = output_dir(spark, f"regression/predictions_{name}", out_dir)
+        path = f"{root}/predictions_{name}"
         write_table(models.predict(model, prep.test), path)
         stored[name] = spark.read.parquet(path)
-    write_table(models.importances(spark, gbt, prep.names),
-                output_dir(spark, "regression/feature_importance", out_dir))
+    write_table(models.importances(spark, gbt, prep.names), f"{root}/feature_importance")
     result = metrics.compare_models(stored)
-    path = output_dir(spark, "regression/metrics", out_dir)
+    path = f"{root}/metrics"
     write_table(result, path)
     return spark.read.parquet(path)

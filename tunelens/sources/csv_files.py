@@ -44,7 +44,7 @@ def read_catalog_csv(spark: SparkSession, path: str, mode: str = "quoted",
 
 
 def write_catalog_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with headed CSV files; fields with commas, quotes or
-    line breaks are quoted and a quote is written as two quotes."""
-    (df.write.mode("overwrite").option("header", "true").options(**_KEEP_SPACES)
+    """Write headed CSV files to the new folder ``path``; fields with commas,
+    quotes or line breaks are quoted and a quote is written as two quotes."""
+    (df.write.mode("errorifexists").option("header", "true").options(**_KEEP_SPACES)
      .option("quote", '"').option("escape", '"').csv(path))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,15 +41,62 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def run_id() -> str:
+    """A new, time-ordered name for one run's output folder."""
+    now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"run-{now}-{uuid.uuid4().hex[:8]}"
+
+
 def output_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """Location of a named output table under ``root`` or the shared folder."""
+    """A fresh folder for one run's output ``name`` under ``root`` or the shared folder.
+
+    Every run writes a new folder, so nothing written before is ever removed
+    or overwritten; a reader of the returned folder sees one complete run.
+    """
     base = (root or shared_dir(spark)).rstrip("/")
-    return f"{base}/{name}"
+    return f"{base}/{name}/{run_id()}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new Parquet table at ``path`` (which must not exist yet)."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _committed_attempts(spark: SparkSession, root: str, batch: str = "*") -> list:
+    pattern, fs = _hadoop_path(spark, f"{root.rstrip('/')}/batch_id={batch}/attempt=*/_SUCCESS")
+    return list(fs.globStatus(pattern) or [])
+
+
+def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether a micro-batch already has a committed attempt folder under ``root``."""
+    return bool(_committed_attempts(spark, root, str(batch_id)))
+
+
+def batch_attempt_dir(root: str, batch_id: int) -> str:
+    """A new attempt folder for a micro-batch's output."""
+    return f"{root.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+
+
+def committed_batch_dirs(spark: SparkSession, root: str) -> list[str]:
+    """One committed attempt folder per micro-batch under ``root``, in batch order.
+
+    A batch replayed after a failure may have left an uncommitted attempt
+    (no ``_SUCCESS`` marker); it is ignored, so every batch counts once.
+    """
+    chosen: dict[int, str] = {}
+    for status in _committed_attempts(spark, root):
+        attempt = status.getPath().getParent()
+        batch = int(attempt.getParent().getName().split("=", 1)[1])
+        name = attempt.toString()
+        if batch not in chosen or name < chosen[batch]:
+            chosen[batch] = name
+    return [chosen[b] for b in sorted(chosen)]

@@ -7,13 +7,15 @@ keep rule of the unique catalog; when the kept row changes it emits the new
 row together with the genre and score of the row it replaces.  The work per
 batch grows with the batch, not with the catalog.
 
-The ``foreachBatch`` sink writes, per batch id:
+The ``foreachBatch`` sink writes, per batch id, a new attempt folder of:
 
 * ``catalog/batch_id=<n>``: the tracks whose kept row changed, with the new row;
 * ``genre_deltas/batch_id=<n>``: per genre, the change in tracks, scored tracks
   and the popularity sum (the replaced row retracted, the new row added).
 
-Replaying a batch after a failure rewrites its folders identically.  The
+A replayed batch that was already committed is skipped, and readers take one
+committed attempt per batch, so a replay changes nothing and nothing is
+overwritten.  The
 current catalog is the keep-rule minimum over the change rows (the latest
 change of each track), and the genre counts are the sums of the deltas.
 Late listings are merged like any other: the query has no watermark and
@@ -35,6 +37,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tunelens.operators.dedup import KEEP_ORDER, unique_catalog
 from tunelens.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
+from tunelens.sources.tables import batch_attempt_dir, batch_committed, committed_batch_dirs
 
 # The state function runs in Python workers; pickling this module by value
 # ships it with the function, so executors need not have the package installed.
@@ -159,11 +162,17 @@ def upsert_catalog_stream(spark: SparkSession, source_dir: str, state_dir: str,
         merge_track, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        catalog_root, deltas_root = f"{state_dir}/catalog", f"{state_dir}/genre_deltas"
+        done_catalog = batch_committed(spark, catalog_root, batch_id)
+        done_deltas = batch_committed(spark, deltas_root, batch_id)
+        if done_catalog and done_deltas:
+            return
         restored = _restore(batch).persist()
-        restored.select(*CATALOG_COLUMNS).write.mode("overwrite").parquet(
-            f"{state_dir}/catalog/batch_id={batch_id}")
-        genre_deltas(restored).write.mode("overwrite").parquet(
-            f"{state_dir}/genre_deltas/batch_id={batch_id}")
+        if not done_catalog:
+            restored.select(*CATALOG_COLUMNS).write.parquet(
+                batch_attempt_dir(catalog_root, batch_id))
+        if not done_deltas:
+            genre_deltas(restored).write.parquet(batch_attempt_dir(deltas_root, batch_id))
         restored.unpersist()
 
     query = (changes.writeStream.foreachBatch(write_batch).outputMode("update")
@@ -172,15 +181,29 @@ def upsert_catalog_stream(spark: SparkSession, source_dir: str, state_dir: str,
     query.awaitTermination()
 
 
+DELTA_SCHEMA = T.StructType([
+    T.StructField("genre", T.StringType()),
+    T.StructField("d_tracks", T.LongType()),
+    T.StructField("d_scored", T.LongType()),
+    T.StructField("d_sum", T.LongType()),
+])
+
+
+def _read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    dirs = committed_batch_dirs(spark, root)
+    if not dirs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*dirs)
+
+
 def read_catalog(spark: SparkSession, state_dir: str) -> DataFrame:
     """The kept catalog: per track, the keep-rule minimum of its change rows."""
-    changes = spark.read.schema(CATALOG_SCHEMA).parquet(f"{state_dir}/catalog")
-    return unique_catalog(changes)
+    return unique_catalog(_read_batches(spark, f"{state_dir}/catalog", CATALOG_SCHEMA))
 
 
 def read_genre_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per genre of the kept catalog: tracks, scored tracks, mean popularity."""
-    deltas = spark.read.parquet(f"{state_dir}/genre_deltas")
+    deltas = _read_batches(spark, f"{state_dir}/genre_deltas", DELTA_SCHEMA)
     return (deltas.groupBy("genre")
             .agg(F.sum("d_tracks").alias("track_count"),
                  F.sum("d_scored").alias("scored_count"),

@@ -4,8 +4,10 @@ The landing folder is read with Spark's file stream source (each new file
 once, recorded in the checkpoint's source log).  Every micro-batch is split
 into numbered lines and parsed by the same distributed parser as the batch
 load, then written to its own ``batch_id=<n>`` folder of the catalog table.
-A batch replayed after a failure rewrites the same folder with the same rows,
-so no row is lost or repeated across stops and restarts.
+Each batch writes a new ``attempt`` folder under its batch id; a batch that
+is replayed after it was already committed is skipped, and readers take one
+committed attempt per batch, so no row is lost or repeated across stops and
+restarts, and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -15,8 +17,11 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tunelens.schema import CATALOG_SCHEMA
 from tunelens.sources import feed
+from tunelens.sources.tables import batch_attempt_dir, batch_committed, committed_batch_dirs
 
 
 def _relative_path(landing_dir: str) -> F.Column:
@@ -42,8 +47,9 @@ def ingest_feed_files(spark: SparkSession, landing_dir: str, table_dir: str,
         _relative_path(landing_dir).alias("feed_file"), "value")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = feed.load_feed(file_lines(batch))
-        rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        if batch_committed(spark, table_dir, batch_id):
+            return
+        feed.load_feed(file_lines(batch)).write.parquet(batch_attempt_dir(table_dir, batch_id))
 
     query = (files.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint_dir)
@@ -51,6 +57,13 @@ def ingest_feed_files(spark: SparkSession, landing_dir: str, table_dir: str,
     query.awaitTermination()
 
 
+INGESTED_SCHEMA = T.StructType(list(CATALOG_SCHEMA.fields)
+                               + [T.StructField("feed_file", T.StringType())])
+
+
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested catalog rows, without the batch folder column."""
-    return spark.read.parquet(table_dir).drop("batch_id")
+    """The ingested catalog rows: one committed attempt of every batch."""
+    dirs = committed_batch_dirs(spark, table_dir)
+    if not dirs:
+        return spark.createDataFrame([], INGESTED_SCHEMA)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(*dirs)
