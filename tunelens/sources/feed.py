@@ -191,8 +191,12 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
     whole-stage code generation.
     """
     keep = keep or []
-    fields = records.select(
+    split = records.select(
         *keep, F.transform(split_fields(F.col("text")), unquote).alias("_raw"))
+    # The fields leave through a generator: its output cannot be inlined into
+    # the expressions above it, so the split runs once per record even when
+    # later filters are pushed down.
+    fields = split.select(*keep, F.inline(F.array(F.struct(F.col("_raw").alias("_raw")))))
     raw = fields.select(
         *keep, F.size("_raw").cast("int").alias("_fields"),
         *[F.nullif(F.get(F.col("_raw"), i), F.lit("")).alias(f"_s{i}")
