@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,28 +47,53 @@ _ADJACENT_SPACES = re.compile(r"\s\s|\s\Z")
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 
+#: Byte-level tokenizers write the bytes of a text as printable characters: a byte
+#: that is one in Latin-1 as itself, the others in order from U+0100.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class PieceIds(dict):
     """Token ids of text pieces, filled on demand by the tokenizer.
 
     Pieces are cut only before a single space or line break between two other
     characters.  Byte-level tokenizers start a new token there, so the ids of
-    the pieces, joined, are the ids of the text.
+    the pieces, joined, are the ids of the text.  They also cut between a word
+    of letters and a mark after it, so most pieces need only the tokenizer's
+    model, without its search for words.
     """
 
     def __init__(self, tokenizer_file: str, limit: int = 600_000):
         super().__init__()
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        cut = self.tokenizer.pre_tokenizer
+        if not isinstance(cut, pre_tokenizers.ByteLevel) or cut.add_prefix_space:
+            raise ValueError("the tokenizer must be byte-level and add no space")
+        self.model = self.tokenizer.model
         self.limit = limit
+        self.marks = {m: self.encode(m) for m in ".,;:!?"}
+        self.line_break = self.encode("\n")
 
     def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def word(self, letters: str) -> bytes:
+        """Ids of one word of letters, with or without a space before it."""
+        shown = letters.encode().decode("latin-1").translate(_BYTE_CHARS)
+        return array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece if piece[:1] == "\n" else " " + piece)
+        if piece.isalpha():
+            ids = self.word(" " + piece)
+        elif piece[-1:] in self.marks and piece[:-1].isalpha():
+            return self[piece[:-1]] + self.marks[piece[-1]]
+        elif piece[:1] == "\n":
+            ids = self.line_break + self.word(piece[1:]) if piece[1:].isalpha() else self.encode(piece)
+        else:
+            ids = self.encode(" " + piece)
         if len(self) >= self.limit:
             self.clear()
         self[piece] = ids
