@@ -63,7 +63,7 @@ class PieceIds(dict):
     model, without its search for words.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 600_000):
+    def __init__(self, tokenizer_file: str, limit: int = 1_200_000):
         super().__init__()
         from tokenizers import Tokenizer, pre_tokenizers
 

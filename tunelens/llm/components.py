@@ -8,27 +8,39 @@ from pyspark.sql import functions as F
 from tunelens.llm.corpus import stored
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For every node of ``links`` (``a``, ``b``), the smallest node it is linked to.
+def component_roots(links: DataFrame) -> DataFrame:
+    """One ``root`` per connected component, for every ``node`` of ``links`` (``a``, ``b``).
 
-    Returns ``node`` and ``root``.  Each round hands every node the smallest
-    root among its neighbours and then follows that root's own root, so long
-    chains need few rounds.  Roots are written to the shared folder per round;
-    only the number of changes comes to the driver.
+    Each round contracts the graph: every node is merged into the neighbour
+    with the smallest hash, or stays if its own is smaller, and only links
+    between different merged nodes remain.  The hashes change with the round,
+    so long chains shrink by a constant factor, and a dense group is gone
+    after a round or two.  Links and roots are written to the shared folder.
     """
-    edges = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    roots = stored(
-        edges.groupBy("a").agg(F.min("b").alias("b"))
-        .select(F.col("a").alias("node"), F.least("a", "b").alias("root")), "roots")
-    while True:
-        offered = edges.join(roots, edges.b == roots.node).groupBy("a").agg(
-            F.min("root").alias("near"))
-        closer = roots.join(offered, roots.node == offered.a, "left").select(
-            "node", F.col("root").alias("old"), F.least("root", "near").alias("root"))
-        above = roots.select(F.col("node").alias("_up"), F.col("root").alias("_top"))
-        new = stored(closer.join(above, closer.root == above["_up"], "left").select(
-            "node", F.least("root", "_top").alias("root"),
-            (F.least("root", "_top") != F.col("old")).alias("changed")), "roots")
-        roots = new.select("node", "root")
-        if new.where("changed").isEmpty():
-            return roots
+    edges = stored(links.select("a", "b").where("a != b").distinct(), "links")
+    roots = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn(
+        "root", F.col("node"))
+    step = 0
+    while not edges.isEmpty():
+        def ranked(node: str, step: int = step):
+            return F.struct(F.xxhash64(F.lit(step), node), F.col(node).alias("to"))
+
+        # Both ends of a link report each other without joining anything.
+        merged = edges.select(F.inline(F.array(
+            F.struct(F.col("a").alias("node"), F.least(ranked("a"), ranked("b")).alias("best")),
+            F.struct(F.col("b").alias("node"), F.least(ranked("a"), ranked("b")).alias("best")),
+        ))).groupBy("node").agg(F.min("best")["to"].alias("into"))
+        once = stored(merged, "merged")
+        up = once.select(F.col("node").alias("_node"), F.col("into").alias("_up"))
+        into = stored(once.join(up, once["into"] == up["_node"]).select("node", F.col("_up").alias("into")),
+                      "merged")
+        a = into.select(F.col("node").alias("a"), F.col("into").alias("new_a"))
+        b = into.select(F.col("node").alias("b"), F.col("into").alias("new_b"))
+        edges = stored(edges.join(a, "a").join(b, "b").where("new_a != new_b").select(
+            F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
+        ).distinct(), "links")
+        roots = stored(roots.join(into.withColumnRenamed("node", "_node"),
+                                  F.col("root") == F.col("_node"), "left").select(
+            roots["node"], F.coalesce("into", "root").alias("root")), "roots")
+        step += 1
+    return roots

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.llm.components import smallest_reachable
+from tunelens.llm.components import component_roots
 from tunelens.llm.corpus import stored
 
 AXES = 8
@@ -158,7 +158,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4,
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     values = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = smallest_reachable(near_pairs(values.select("fingerprint"), max_bits))
+    roots = component_roots(near_pairs(values.select("fingerprint"), max_bits))
     linked = values.join(roots, values.fingerprint == roots.node, "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     names = linked.groupBy("root").agg(F.min("first").alias("component_id"))
