@@ -26,7 +26,7 @@ WINDOW, STRIDE = 32, 16
 UNITS = 8
 BUCKETS = 1 << 18
 #: Most labelled texts that training reads: toxic ones, and clean ones.
-TOXIC_SAMPLE, CLEAN_SAMPLE = 3000, 6000
+TOXIC_SAMPLE, CLEAN_SAMPLE = 2500, 5000
 #: Texts handled at a time, which bounds the memory of a task.
 AT_ONCE = 200
 #: Bytes of the character groups: from the start of a word, and from its end.
@@ -56,20 +56,23 @@ def _buckets(words: HashedWords) -> np.ndarray:
     return np.stack([(words.hashes(a, b) >> np.uint64(46)).astype(np.int64) for a, b in spans], 1)
 
 
-def _evidence(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
+def _texts_with(found: list[np.ndarray]) -> np.ndarray:
+    """For each input and bucket, the number of texts that have it."""
+    counts = np.zeros((INPUTS, BUCKETS), dtype=np.int32)
+    for buckets in found:
+        for i in range(INPUTS):
+            counts[i, np.unique(buckets[:, i])] += 1
+    return counts
+
+
+def _evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
     """How far each bucket's share of toxic texts lies above its share of clean ones.
 
     Counted in standard errors, so that a word seen once says nothing.
     """
-    counts = np.zeros((2, INPUTS, BUCKETS))
-    for side, texts in enumerate((toxic, clean)):
-        for found in texts:
-            for i in range(INPUTS):
-                counts[side, i, np.unique(found[:, i])] += 1
-    a, b = len(toxic), len(clean)
-    share = counts.sum(0) / (a + b)
-    error = np.sqrt(share * (1 - share) * (1 / a + 1 / b)) + 1e-9
-    above = (counts[0] / a - counts[1] / b) / error
+    share = (toxic + clean) / (n_toxic + n_clean)
+    error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean)) + 1e-9
+    above = (toxic / n_toxic - clean / n_clean) / error
     return np.clip((above - 5) / 4, 0, 2).astype(np.float32)
 
 
@@ -200,17 +203,17 @@ class ToxicityModel:
         self.known = bool(toxic and clean)
         if not self.known:
             return
-        groups, kept = [], []
+        counts, kept = [], []
         for texts in (toxic, clean):
             seen: set[tuple[int, int]] = set()
-            groups.append([])
+            counts.append(np.zeros((INPUTS, BUCKETS), dtype=np.int32))
             kept.append([])
             for part, words in _read(texts):
                 keep = _without_copies(words, seen)
                 found = np.split(_buckets(words), np.cumsum(words.per_text)[:-1])
-                groups[-1] += [b.astype(np.int32) for b, k in zip(found, keep, strict=True) if k]
+                counts[-1] += _texts_with([b for b, k in zip(found, keep, strict=True) if k])
                 kept[-1] += [t for t, k in zip(part, keep, strict=True) if k]
-        self.table = _evidence(*groups)
+        self.table = _evidence(*counts, *map(len, kept))
         self.network = Network()
         chosen, labels = [], []
         for label, texts in zip((1.0, 0.0), kept, strict=True):
