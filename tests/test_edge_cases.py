@@ -10,6 +10,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tunelens.functions import mean_double, rounded_mean
 from tunelens.ml import encoding, models
 from tunelens.ml.training import training_table
 from tunelens.operators import cohorts, segments, similarity
@@ -128,14 +129,26 @@ def test_unseen_category_uses_extra_slot(spark):
     assert value is not None and not math.isnan(value)
 
 
-def test_large_threshold_table_is_joined(spark, odd):
+def test_threshold_tables_of_any_size_give_the_same_rows(spark, odd):
     from tunelens.plans import analyses
-    u = analyses.unique(spark, odd)
-    # A made-up table larger than the literal limit: the two real genres plus fillers.
-    rows = [("Pop", 67, 75), ("Rap", 64, 72)] + [(f"Filler {i}", 10, 20) for i in range(250)]
-    table = spark.createDataFrame(rows, "genre string, p75 int, p90 int")
-    assert cohorts.literal_cuts(table) is None
-    joined = cohorts.cohort_feature_means(u, table)
-    literal = cohorts.cohort_feature_means(u, {"Pop": (67, 75), "Rap": (64, 72)})
-    assert joined.exceptAll(literal).count() == 0 and literal.exceptAll(joined).count() == 0
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    rows = [("Pop", 67, 75), ("Rap", 64, 72)]
+    # Made-up genres fill the larger table.
+    more = rows + [(f"Filler {i}", 10, 20) for i in range(5000)]
+    found = []
+    for table in (rows, more):
+        cuts = spark.createDataFrame(table, "genre string, p75 int, p90 int")
+        found.append(cohorts.cohort_feature_means(
+            analyses.unique(spark, odd, analyses.FEATURES, cuts), cuts))
+    literal = cohorts.cohort_feature_means(
+        analyses.unique(spark, odd), {"Pop": (67, 75), "Rap": (64, 72)})
+    for one in found:
+        assert one.exceptAll(literal).count() == 0 and literal.exceptAll(one).count() == 0
+
+
+def test_means_keep_infinite_and_very_large_values(spark):
+    df = spark.createDataFrame(
+        [("a", 1.0), ("a", float("inf")), ("b", 1e30), ("b", 3e30), ("b", float("nan")), ("c", 1.005),
+         ("c", None), ("d", None)], "g string, x double")
+    found = {r["g"]: r[1:] for r in df.groupBy("g").agg(
+        mean_double("x"), rounded_mean("x", 2)).collect()}
+    assert found == {"a": (float("inf"),) * 2, "b": (2e30, 2e30), "c": (1.005, 1.01), "d": (None, None)}

@@ -5,9 +5,11 @@ from __future__ import annotations
 import csv
 import io
 import math
+import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tunelens.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
 from tunelens.sources import feed
@@ -125,3 +127,38 @@ def test_quoted_fields_and_line_breaks(spark):
     audit = feed.audit_feed(lines, 2).collect()[0]
     assert (audit["lines"], audit["blank_lines"], audit["records"], audit["header_repeats"]) == (
         7, 1, 4, 1)
+
+
+def test_quotes_count_only_where_a_field_begins(spark):
+    """Made-up lines with stray quotes parse as Python's csv reads them, at any chunk size."""
+    rng = random.Random(3)
+    parts = ["a", '7" single', '"x"', '"x, y"', '"say ""hi"""', '"two\nlines"', '"closed" then more', "",
+             '"" ', '"a\n\nb"" c\n"', 'end"', '"x"y"z']
+    files = {}
+    for n in range(12):
+        records = [",".join(rng.choice(parts) for _ in range(4)) for _ in range(30)]
+        files[f"f{n}"] = "\n".join(["h1,h2,h3,h4", *records])
+    files["long"] = 'h\n"' + "x" * 5000 + '""' * 3000 + '",1\nlast"one,2'
+    lines = spark.createDataFrame(
+        [(f, i, line) for f, text in files.items() for i, line in enumerate(text.split("\n"), 1)],
+        "feed_file string, line_no long, line string")
+    for size in (3, 1 << 16):
+        rows = feed.assemble_records(lines, chunk_lines=size).select(
+            "feed_file", "record_no",
+            F.transform(feed.split_fields(F.col("text")), feed.unquote).alias("fields")).collect()
+        for name, text in files.items():
+            want = [r for r in csv.reader(io.StringIO(text, newline="")) if r][1:]
+            got = [r.fields for r in sorted(rows, key=lambda r: r.record_no) if r.feed_file == name]
+            assert got == want, name
+
+
+def test_repeated_header_does_not_decide_the_types(spark):
+    text = ["name,score,size", "a,1.5,3", "name,score,size", "b,2,4"]
+    other = ["size,name,score", "5,c,3"]
+    lines = spark.createDataFrame(
+        [(f, i, line) for f, ls in (("f1", text), ("f2", other)) for i, line in enumerate(ls, 1)],
+        "feed_file string, line_no long, line string")
+    found = feed.load_feed_inferred(lines)
+    assert [t for _, t in found.dtypes] == ["string", "double", "int"]
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", 1.5, 3), ("b", 2.0, 4), ("c", 3.0, 5), ("name", None, None)]

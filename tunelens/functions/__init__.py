@@ -8,7 +8,7 @@ from tunelens.functions.labels import cut_case, hit_band, mood_quadrant
 from tunelens.functions.numeric import (
     clean_double,
     mean_double,
-    mean_of,
+    rounded_mean,
     round_places,
 )
 from tunelens.functions.text import has_text, trim_spaces
@@ -19,7 +19,7 @@ __all__ = [
     "has_text",
     "hit_band",
     "mean_double",
-    "mean_of",
+    "rounded_mean",
     "mood_quadrant",
     "round_places",
     "trim_spaces",

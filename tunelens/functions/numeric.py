@@ -26,20 +26,37 @@ def exact_value(c: str | Column) -> Column:
     return clean_double(c).try_cast(EXACT)
 
 
-def mean_of(c: str | Column, when: Column | None = None) -> Column:
-    """Exact mean over non-NULL, non-NaN values (optionally of rows meeting ``when``).
+def _means(c: str | Column, when: Column | None) -> tuple[Column, Column, Column]:
+    """Exact mean, plain double mean, and whether every value has an exact form."""
+    plain, exact = clean_double(c), exact_value(c)
+    if when is not None:
+        plain, exact = F.when(when, plain), F.when(when, exact)
+    return F.avg(exact), F.avg(plain), F.count(exact) == F.count(plain)
+
+
+def mean_double(c: str | Column, when: Column | None = None) -> Column:
+    """Mean over non-NULL, non-NaN values (optionally of rows meeting ``when``).
 
     Summing exact decimals makes the mean independent of how rows are
-    partitioned, so a mean that lies exactly on a rounding boundary always
-    rounds the same way.  Returned as a decimal; round or cast it.
+    partitioned.  A group with an infinite or very large value, which has no
+    exact form, gets the plain double mean of all its values.
     """
-    v = exact_value(c)
-    return F.avg(v if when is None else F.when(when, v))
+    exact, plain, fits = _means(c, when)
+    return F.when(fits, exact.cast("double")).otherwise(plain)
 
 
-def mean_double(c: str | Column, when: Column | None = None) -> Column:
-    """``mean_of`` as a double."""
-    return mean_of(c, when).cast("double")
+def rounded_mean(c: str | Column, places: int, when: Column | None = None,
+                 minus: Column | None = None) -> Column:
+    """``mean_double`` rounded, less the mean of the rows meeting ``minus`` if given.
+
+    The rounding sees the exact decimals, so a mean that lies on a rounding
+    boundary always rounds the same way.
+    """
+    exact, plain, fits = _means(c, when)
+    if minus is not None:
+        exact_less, plain_less, fits_less = _means(c, minus)
+        exact, plain, fits = exact - exact_less, plain - plain_less, fits & fits_less
+    return F.when(fits, round_places(exact, places)).otherwise(round_places(plain, places))
 
 
 def round_places(c: str | Column, places: int) -> Column:

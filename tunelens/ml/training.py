@@ -37,7 +37,7 @@ def training_table(listings: DataFrame, genres: Sequence[str] = TARGET_GENRES) -
     dropped (an empty key is a value).  ``duration_s`` is added.
     """
     rows = listings.where(F.col("genre").isin(list(genres))).withColumns(
-        {c: F.col(c).cast("double") for c in NUMERIC_INPUTS})
+        {c: F.col(c).try_cast("double") for c in NUMERIC_INPUTS})
     complete = F.col("popularity").isNotNull()
     for c in NUMERIC_INPUTS:
         complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c))

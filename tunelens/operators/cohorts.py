@@ -2,9 +2,7 @@
 
 Cut-offs come either as a small literal mapping ``{genre: (p75, p90)}``, which
 compiles into CASE expressions and needs no join, or as a threshold table
-``(genre, p75, p90)``, which is joined by genre.  The table is broadcast only
-after its row count has been checked against a bound; above it the join
-shuffles like any other.
+``(genre, p75, p90)``, which is joined by genre.
 
 Profiles and contrasts are single aggregations: a contrast is
 ``avg(when(cohort = a, f)) - avg(when(cohort = b, f))`` in one pass, not two
@@ -23,9 +21,9 @@ from tunelens.functions import (
     has_text,
     hit_band,
     mean_double,
-    mean_of,
     mood_quadrant,
     round_places,
+    rounded_mean,
 )
 from tunelens.operators.dedup import with_unique_catalog
 from tunelens.operators.sql_forms import sql_clean, sql_exact, sql_round, sql_trim
@@ -38,54 +36,18 @@ from tunelens.schema import (
     NEAR_HIT_FEATURES,
 )
 
-# Largest threshold table that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-# Largest threshold table that is compiled into literal CASE expressions.
-LITERAL_ROW_LIMIT = 200
-
 Cuts = Mapping[str, tuple[int, int]] | DataFrame
 
 
-def join_small(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
-               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting it only when its size is checked.
-
-    Counting the small side is one cheap job; when it holds more than
-    ``max_rows`` rows the join is left to Spark's shuffle strategies.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
-def literal_cuts(table: DataFrame, max_rows: int = LITERAL_ROW_LIMIT
-                 ) -> dict[str, tuple[int, int]] | None:
-    """A threshold table as a ``{genre: (p75, p90)}`` mapping, if it is small.
-
-    At most ``max_rows + 1`` rows are fetched; a larger table returns None and
-    is joined instead.
-    """
-    rows = table.select("genre", "p75", "p90").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return {r["genre"]: (int(r["p75"]), int(r["p90"])) for r in rows
-            if r["genre"] is not None}
-
-
 def with_cuts(df: DataFrame, cuts: Cuts) -> DataFrame:
     """Keep rows of genres that have cuts and attach their ``p75`` and ``p90``.
 
-    A mapping, or a threshold table small enough to be read as one, becomes
-    CASE expressions; a larger table is joined by genre.
+    A mapping given by the caller becomes CASE expressions; a threshold table
+    of any size is joined by genre, and Spark picks the join.
     """
     if isinstance(cuts, DataFrame):
-        mapping = literal_cuts(cuts)
-        if mapping is None:
-            table = cuts.select("genre", F.col("p75").cast("int").alias("p75"),
-                                F.col("p90").cast("int").alias("p90"))
-            return join_small(df, table, "genre")
-        cuts = mapping
+        return df.join(cuts.select("genre", F.col("p75").cast("int").alias("p75"),
+                                   F.col("p90").cast("int").alias("p90")), "genre")
     genres = list(cuts)
     if not genres:
         return df.where(F.lit(False)).withColumns(
@@ -115,7 +77,7 @@ def hit_profile(u: DataFrame, cuts: Cuts = DEFAULT_CUTS,
         F.when(F.col("popularity") >= F.col("p90"), F.lit("Hit")).otherwise(F.lit("Non-Hit")))
     return (
         rows.groupBy("genre", "hit_status")
-        .agg(*[round_places(mean_of(f), FEATURE_PLACES[f]).alias(f)
+        .agg(*[rounded_mean(f, FEATURE_PLACES[f]).alias(f)
                for f in features])
         .orderBy("genre", F.col("hit_status").desc())
     )
@@ -137,8 +99,7 @@ def hit_contrast(u: DataFrame, cuts: Cuts = DEFAULT_CUTS,
     rows = with_cuts(_scored(u), cuts)
     hit = F.col("popularity") >= F.col("p90")
     aggs = [
-        round_places(mean_of(f, hit) - mean_of(f, ~hit),
-                     FEATURE_PLACES[f]).alias(f"diff_{f}")
+        rounded_mean(f, FEATURE_PLACES[f], hit, ~hit).alias(f"diff_{f}")
         for f in features
     ]
     return rows.groupBy("genre").agg(*aggs).orderBy("genre")
@@ -173,7 +134,7 @@ def near_hit_profile(u: DataFrame, cuts: Cuts = DEFAULT_CUTS,
     return (
         rows.groupBy("genre", "hit_status")
         .agg(F.count(F.lit(1)).alias("track_count"),
-             *[round_places(mean_of(f), FEATURE_PLACES[f]).alias(f)
+             *[rounded_mean(f, FEATURE_PLACES[f]).alias(f)
                for f in features])
         .orderBy("genre", "hit_status")
     )
@@ -200,8 +161,7 @@ def near_hit_contrast(u: DataFrame, cuts: Cuts = DEFAULT_CUTS,
     rows = _near_hit_rows(u, cuts)
     real = F.col("popularity") >= F.col("p90")
     aggs = [
-        round_places(mean_of(f, real) - mean_of(f, ~real),
-                     FEATURE_PLACES[f]).alias(f"diff_{f}")
+        rounded_mean(f, FEATURE_PLACES[f], real, ~real).alias(f"diff_{f}")
         for f in features
     ]
     return rows.groupBy("genre").agg(*aggs).orderBy("genre")

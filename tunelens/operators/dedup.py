@@ -59,14 +59,15 @@ def keep_prefix(columns: Iterable[str] | None) -> list[str]:
 
 
 def unique_catalog(listings: DataFrame, columns: Iterable[str] | None = None,
-                   genres: Sequence[str] | None = None) -> DataFrame:
+                   genres: Sequence[str] | DataFrame | None = None) -> DataFrame:
     """One row per track id under the keep rule.
 
     ``columns`` restricts the output to the named catalog columns (plus
     ``track_id``); the values are exactly those of the full result.  With the
     default the 18 catalog columns come out in table order.
 
-    ``genres`` keeps only tracks whose kept genre is one of them, equal to
+    ``genres``, a list or a table with a ``genre`` column, keeps only tracks
+    whose kept genre is one of them, equal to
     filtering the full result.  The same single aggregate then computes, per
     track, the first genre over all of its listings (a narrow value) and the
     keep-rule minimum over its listings of the wanted genres only; a track
@@ -80,7 +81,11 @@ def unique_catalog(listings: DataFrame, columns: Iterable[str] | None = None,
     if genres is not None:
         if "genre" not in prefix:
             prefix = ["genre"]
-        wanted = F.col("genre").isin(list(genres))
+        if isinstance(genres, DataFrame):
+            flags = genres.select("genre").distinct().withColumn("_wanted", F.lit(True))
+            listings, wanted = listings.join(flags, "genre", "left"), F.col("_wanted")
+        else:
+            wanted = F.col("genre").isin(list(genres))
         kept = listings.groupBy("track_id").agg(
             F.min(F.struct(F.col("genre").alias("genre"))).alias("_first"),
             F.min(F.when(wanted, F.struct(*_order_fields(prefix)))).alias("_kept"),

@@ -17,9 +17,6 @@ from tunelens.operators.dedup import with_unique_catalog
 from tunelens.operators.sql_forms import sql_exact, sql_round
 from tunelens.schema import AUDIO_FEATURES, CATALOG_SCHEMA
 
-# Most distinct values a pivot column may have (as Spark's pivot allows).
-PIVOT_MAX_VALUES = 10_000
-
 NUMERIC_COLUMNS = ["popularity", *AUDIO_FEATURES]
 
 
@@ -43,23 +40,15 @@ def pivot_mean(df: DataFrame, row: str | None = "genre", col: str | None = "time
 
     A role given as None takes its default from ``default_roles``.
 
-    Like a pivot, the column category's distinct values are collected (their
-    number checked against ``PIVOT_MAX_VALUES``); each row value is paired
-    with all of them by exploding that literal list, so no join of two
-    category sets is needed.
+    The grid is every row value with every column value, which is what the
+    result holds; only distinct values are paired.
     """
     roles = default_roles(df)
     row, col, measure = row or roles[0], col or roles[1], measure or roles[2]
     rows = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    values = [r[0] for r in rows.select(col).distinct().limit(PIVOT_MAX_VALUES + 1).collect()]
-    if len(values) > PIVOT_MAX_VALUES:
-        raise ValueError(f"{col} has more than {PIVOT_MAX_VALUES} distinct values")
     name = f"mean_{measure}"
-    if not values:
-        return rows.select(row, col, F.lit(0.0).alias(name)).limit(0)
     cells = rows.groupBy(row, col).agg(F.avg(measure).alias("_mean"))
-    grid = rows.select(row).distinct().select(
-        row, F.explode(F.array(*[F.lit(v) for v in values])).alias(col))
+    grid = rows.select(row).distinct().crossJoin(rows.select(col).distinct())
     return (grid.join(cells, [row, col], "left")
             .select(row, col, F.coalesce(F.col("_mean").cast("double"), F.lit(0.0))
                     .alias(name)))

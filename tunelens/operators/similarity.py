@@ -90,8 +90,7 @@ def sleeper_tracks_by_genre(u: DataFrame, thresholds: Cuts, k: int = 5,
     centers = hit_centers(rows.where(F.col("popularity") >= F.col("p90")), features)
     candidates = rows.where(F.col("popularity").isNotNull()
                             & (F.col("popularity") < F.col("p75")))
-    # At most one center row per threshold genre, whose size was checked.
-    scored = (candidates.join(F.broadcast(centers), "genre", "inner")
+    scored = (candidates.join(centers, "genre", "inner")
               .withColumn("_distance", distance_to_center(features))
               .where(F.col("_distance").isNotNull()))
     rank = Window.partitionBy("genre").orderBy(F.col("_distance").asc(),

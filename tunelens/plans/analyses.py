@@ -26,12 +26,9 @@ MOOD = ["genre", "popularity", "energy", "valence"]
 
 PAIR = list(DEFAULT_CUTS)
 
-# Most threshold genres that are written into the dedup as a literal list.
-GENRE_LIST_LIMIT = 1000
-
 
 def unique(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
-           genres: Sequence[str] | None = None) -> DataFrame:
+           genres: Sequence[str] | DataFrame | None = None) -> DataFrame:
     """The unique catalog of a folder's listings, restricted to ``columns``
     and, when given, to tracks kept under one of ``genres``."""
     return unique_catalog(read_table(spark, tables_dir, LISTINGS), columns, genres)
@@ -44,16 +41,9 @@ def thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _with_table(spark: SparkSession, tables_dir: str,
                 columns: list[str]) -> tuple[DataFrame, cohorts.Cuts]:
     """The unique catalog of the threshold genres and the cut-offs.
-
-    A small threshold table is read once and used both as the genre list of
-    the dedup and as literal cut-offs; a large one is joined.
     """
     table = thresholds(spark, tables_dir)
-    cuts = cohorts.literal_cuts(table, GENRE_LIST_LIMIT)
-    if cuts is None or len(cuts) > cohorts.LITERAL_ROW_LIMIT:
-        genres = list(cuts) if cuts is not None else None
-        return unique(spark, tables_dir, columns, genres), table
-    return unique(spark, tables_dir, columns, list(cuts)), cuts
+    return unique(spark, tables_dir, columns, table), table
 
 
 def market_opportunity(spark: SparkSession, tables_dir: str) -> DataFrame:

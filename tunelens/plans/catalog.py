@@ -143,10 +143,9 @@ def track_cohort_labels(spark: SparkSession, tables_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Label every unique track of a threshold genre and store the labelled catalog."""
     table = read_table(spark, tables_dir, THRESHOLDS)
-    cuts = cohorts.literal_cuts(table)
     u = unique_catalog(_listings(spark, tables_dir), ["genre", "popularity", "energy", "valence"],
-                       list(cuts) if cuts is not None else None)
-    labels = cohorts.track_cohort_labels(u, cuts if cuts is not None else table)
+                       table)
+    labels = cohorts.track_cohort_labels(u, table)
     path = output_dir(spark, "track_cohort_labels", out_dir)
     write_table(labels, path)
     return spark.read.parquet(path)

@@ -104,7 +104,7 @@ def run_batch(spark: SparkSession, u: DataFrame, root: str, n: int = 4,
                 raise KeyError(f"unknown analysis {name!r}")
             status.append((i, name, _store(fn(u), f"{root}/{name}"), None))
         except Exception as exc:  # one failing analysis must not stop the batch
-            status.append((i, name, None, f"{type(exc).__name__}: {exc}"[:2000] or "failed"))
+            status.append((i, name, None, f"{type(exc).__name__}: {exc}" or "failed"))
     return status
 
 
@@ -130,13 +130,13 @@ def dashboard_build(spark: SparkSession, tables_dir: str, query_limit: int = 4,
                                      f"{root}/unique_catalog")
             status = run_batch(spark, u, f"{root}/analyses", query_limit)
         except Exception as exc:  # the regression still runs
-            status = [(1, "unique_catalog", None, f"{type(exc).__name__}: {exc}"[:2000])]
+            status = [(1, "unique_catalog", None, f"{type(exc).__name__}: {exc}")]
     if not skip_ml:
         try:
             models = regression.popularity_model_run(spark, tables_dir, root)
             status.append((query_limit + 1, "regression", models.count(), None))
         except Exception as exc:  # recorded in the status table
             status.append((query_limit + 1, "regression", None,
-                           f"{type(exc).__name__}: {exc}"[:2000]))
+                           f"{type(exc).__name__}: {exc}"))
     write_table(spark.createDataFrame(status, STATUS_SCHEMA), f"{root}/status")
     return spark.read.parquet(f"{root}/status").orderBy("idx")

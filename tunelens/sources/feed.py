@@ -6,21 +6,24 @@ a line and is not data; blank lines are skipped.  A field in double quotes may
 hold commas, line breaks and ``""`` for one quote, so one record can span
 several lines.
 
-Where records begin depends on every quote before them in the file.  Rather
-than ordering a whole file inside one task (a single file may be a large
-share of all lines), the parser runs a two-level prefix scan:
+A quote counts only where a field begins, as in ``"7"" single"``; in an unquoted
+title such as ``Best of 7" singles`` it is text.  So a line read outside quotes
+and the same line read inside them may end differently, and where records begin
+depends on every line before.  Rather than ordering a whole file inside one
+task (a single file may be a large share of all lines), each line becomes a
+function from the state before it to the state after it, and a two-level prefix
+scan composes these functions:
 
 1. Lines are cut into fixed-size chunks of a file.  A window over each chunk
-   computes the quote parity before every line, and for both possible parities
-   at the chunk's start, where the records of the chunk begin and how many
-   there are.
+   computes, for both states the chunk may start in, the state before every
+   line, where records begin and how many there are.
 2. A window over the per-chunk summaries (one row per chunk) carries the
-   parity, the last record start and the record count from chunk to chunk.
+   state, the last record start and the record count from chunk to chunk.
 3. The summaries are joined back to their lines, which fixes each line's
    record and each record's number within its file.
 
 Only records that open a quoted line break gather their lines (a record
-whose first line holds an even number of quotes ends there); fields are split with
+whose first line ends outside quotes ends there); fields are split with
 built-in string functions: a comma split, with quoted pieces merged back by
 a higher-order ``aggregate`` on records that contain quotes at all.  Values
 are validated with patterns and cast with ``try_cast``; nothing runs in
@@ -46,8 +49,37 @@ DOUBLE_PATTERN = (r"^ *[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
                   r"|[Nn][Aa][Nn]|[Ii][Nn][Ff]([Ii][Nn][Ii][Tt][Yy])?) *$")
 
 
-def _quotes(c: Column) -> Column:
-    return F.length(c) - F.length(F.replace(c, F.lit(_QUOTE), F.lit("")))
+# Text within quotes, up to a quote that is not doubled.  All repeats are
+# possessive: fields run to thousands of characters.
+_INSIDE = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:,(?:"{_INSIDE}"[^,]*+|[^",][^,]*+|)(?=,|\z))*+'
+# Lines that end within quotes: read from outside (with a comma before them), and from inside.
+_OPENS = rf'(?s)\A{_FIELD},"{_INSIDE}\z'
+_STAYS = rf'(?s)\A{_INSIDE}(?:"[^,]*+{_FIELD},"{_INSIDE})?+\z'
+_UNCLOSED = rf'(?s)\A"{_INSIDE}\z'
+_NO_END = rf'(?s)\A{_INSIDE}\z'
+
+
+def _with_state(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add ``_from0`` and ``_from1``: the state before each row.
+
+    ``_end0`` and ``_end1`` say whether a row ends within quotes (1) if read
+    from outside and from inside them; the added columns say the same for all
+    rows before it.  A row whose two ends agree fixes the state, whatever came
+    before; one that swaps them flips it; the others keep it.
+    """
+    rows = Window.partitionBy(*keys).orderBy(order)
+    flips = (F.col("_end0") > F.col("_end1")).cast("int")
+    counted = df.withColumn("_flips", F.sum(flips).over(
+        rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    fixed = F.when(F.col("_end0") == F.col("_end1"),
+                   F.struct(F.col("_end0").alias("state"), F.col("_flips").alias("flips")))
+    found = counted.withColumn("_fixed", F.last(fixed, ignorenulls=True).over(
+        rows.rowsBetween(Window.unboundedPreceding, -1)))
+    since = F.col("_flips") - flips - F.coalesce("_fixed.flips", F.lit(0))
+    return found.withColumns({
+        f"_from{e}": ((F.coalesce("_fixed.state", F.lit(e)) + since) % 2).cast("int") for e in (0, 1)
+    }).drop("_flips", "_fixed")
 
 
 def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -64,31 +96,32 @@ def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -
     ).withColumns({
         "_chunk": F.floor(F.col("line_no") / F.lit(chunk_lines)),
     }).withColumns({
-        "_q": _quotes(F.col("text")),
+        "_end0": F.concat(F.lit(","), "text").rlike(_OPENS).cast("int"),
+        "_end1": F.col("text").rlike(_STAYS).cast("int"),
         "_data": (F.col("text") != F.lit("")) & (F.col("line_no") > 1),
     })
     in_chunk = Window.partitionBy("feed_file", "_chunk").orderBy("line_no")
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = base.withColumn("_par", ((F.sum("_q").over(upto) - F.col("_q")) % 2).cast("int"))
-    # For each parity e the chunk might start with: does this line start a
+    scanned = _with_state(base, ["feed_file", "_chunk"], "line_no")
+    # For each state e the chunk might start in: does this line start a
     # record, the latest start so far, and the data records so far.
     for e in (0, 1):
-        start = ((F.col("_par") + e) % 2) == 0
+        start = F.col(f"_from{e}") == 0
         scanned = scanned.withColumns({
             f"_start{e}": start,
             f"_rs{e}": F.max(F.when(start, F.col("line_no"))).over(upto),
             f"_rc{e}": F.count(F.when(start & F.col("_data"), F.lit(1))).over(upto),
         })
     chunks = scanned.groupBy("feed_file", "_chunk").agg(
-        F.sum("_q").alias("_cq"),
+        *[F.max_by(F.when(F.col(f"_start{e}"), F.col("_end0")).otherwise(F.col("_end1")), "line_no")
+          .alias(f"_end{e}") for e in (0, 1)],
         *[F.max(F.when(F.col(f"_start{e}"), F.col("line_no"))).alias(f"_ls{e}") for e in (0, 1)],
         *[F.count(F.when(F.col(f"_start{e}") & F.col("_data"), F.lit(1))).alias(f"_n{e}")
           for e in (0, 1)],
     )
     by_file = Window.partitionBy("feed_file").orderBy("_chunk")
     before = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn(
-        "_e", F.coalesce((F.sum("_cq").over(before) % 2).cast("int"), F.lit(0)))
+    chunks = _with_state(chunks, ["feed_file"], "_chunk").withColumn("_e", F.col("_from0"))
     chunks = chunks.withColumns({
         "_ls": F.when(F.col("_e") == 0, F.col("_ls0")).otherwise(F.col("_ls1")),
         "_n": F.when(F.col("_e") == 0, F.col("_n0")).otherwise(F.col("_n1")),
@@ -100,16 +133,16 @@ def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -
     )
     even = F.col("_e") == 0
     placed = scanned.join(chunks, ["feed_file", "_chunk"], "inner").select(
-        "feed_file", "line_no", "text", "_data", "_q",
+        "feed_file", "line_no", "text", "_data", "_end0",
         F.when(even, F.col("_start0")).otherwise(F.col("_start1")).alias("_is_start"),
         F.coalesce(F.when(even, F.col("_rs0")).otherwise(F.col("_rs1")),
                    F.col("_prev_start")).alias("record_start"),
         (F.col("_rec_before") + F.when(even, F.col("_rc0")).otherwise(F.col("_rc1")))
         .alias("_ordinal"),
     )
-    # A record whose first line holds an even number of quotes ends on that
-    # line; only the rare records that open a quoted line break are gathered.
-    whole = F.col("_is_start") & ((F.col("_q") % 2) == 0)
+    # A record whose first line ends outside quotes ends on that line; only
+    # the rare records that open a quoted line break are gathered.
+    whole = F.col("_is_start") & (F.col("_end0") == 0)
     single = placed.where(whole & F.col("_data")).select(
         "feed_file", "record_start", F.col("_ordinal").alias("record_no"), "text",
         F.lit(1).cast("bigint").alias("n_lines"))
@@ -130,17 +163,16 @@ def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -
 def split_fields(text: Column) -> Column:
     """The fields of one CSV record as an array of raw (still quoted) strings.
 
-    Comma pieces are merged back while a piece that opened a quoted field has
-    an odd number of quotes, so commas and line breaks inside quotes stay in
-    their field.
+    Comma pieces are merged back from one that opens a quoted field to the one
+    that closes it, so commas and line breaks inside quotes stay in their field.
     """
     pieces = F.split(text, ",", -1)
     init = F.struct(F.array().cast("array<string>").alias("acc"),
                     F.lit(None).cast("string").alias("cur"))
 
     def step(st, s):
-        odd = (_quotes(s) % 2) == 1
-        opens = s.startswith(_QUOTE) & odd
+        opens = s.rlike(_UNCLOSED)
+        closes = ~s.rlike(_NO_END)
         joined = F.concat(st["cur"], F.lit(","), s)
         return F.when(
             st["cur"].isNull(),
@@ -148,7 +180,7 @@ def split_fields(text: Column) -> Column:
             .otherwise(F.struct(F.concat(st["acc"], F.array(s)).alias("acc"),
                                 F.lit(None).cast("string").alias("cur"))),
         ).otherwise(
-            F.when(odd, F.struct(F.concat(st["acc"], F.array(joined)).alias("acc"),
+            F.when(closes, F.struct(F.concat(st["acc"], F.array(joined)).alias("acc"),
                                  F.lit(None).cast("string").alias("cur")))
             .otherwise(F.struct(st["acc"].alias("acc"), joined.alias("cur"))))
 
@@ -161,13 +193,14 @@ def split_fields(text: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Strip a field's enclosing quotes and turn ``""`` into one quote."""
-    n = F.length(field)
-    closed = field.endswith(_QUOTE) & (n >= 2)
-    inner = F.when(closed, field.substr(F.lit(2), n - F.lit(2))).otherwise(
-        field.substr(F.lit(2), n))
+    """A field's text without its enclosing quotes, with ``""`` as one quote.
+
+    What follows the closing quote belongs to the field as it stands.
+    """
+    parts = rf'(?s)\A"({_INSIDE})"?+(.*)\z'
+    inner = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit(_QUOTE))
     return F.when(field.startswith(_QUOTE),
-                  F.replace(inner, F.lit('""'), F.lit(_QUOTE))).otherwise(field)
+                  F.concat(inner, F.regexp_extract(field, parts, 2))).otherwise(field)
 
 
 def _typed(value: Column, dtype: T.DataType) -> Column:
@@ -286,29 +319,35 @@ def load_feed_strict(lines: DataFrame) -> DataFrame:
     return parsed.select(*[F.col(f"_r.{c}").alias(c) for c in CATALOG_COLUMNS], "feed_file")
 
 
-def _header_names(lines: DataFrame) -> list[str]:
-    first = (lines.where(F.col("line_no") == 1)
-             .select(F.regexp_replace(F.regexp_replace("line", "\r$", ""), f"^{_BOM}", "")
-                     .alias("h"), "feed_file")
-             .orderBy("feed_file").limit(1).collect())
-    if not first:
-        return list(CATALOG_COLUMNS)
-    return [n.strip() or f"_c{i}" for i, n in enumerate(first[0]["h"].split(","))]
+def _headers(lines: DataFrame) -> DataFrame:
+    """The header line of each feed file."""
+    return lines.where(F.col("line_no") == 1).select("feed_file", F.regexp_replace(
+        F.regexp_replace("line", "\r$", ""), f"^{_BOM}", "").alias("_header"))
 
 
 def load_feed_inferred(lines: DataFrame) -> DataFrame:
     """Parse physical lines with default CSV options and infer each column's type.
 
-    Column names come from the header line.  A column becomes ``int`` when
-    every non-NULL value is an integer in range, else ``bigint``, else
-    ``double``, else ``boolean``, else stays ``string``; the check is one
-    distributed aggregate over all values.
+    Column names come from the first file's header line; every file's fields
+    are found by its own header.  A column becomes ``int`` when every non-NULL
+    value is an integer in range, else ``bigint``, else ``double``, else
+    ``boolean``, else stays ``string``; the check is one distributed aggregate
+    over all values.  A header line repeated inside a file has no part in the
+    check; as a row it keeps only its text columns.
     """
-    names = _header_names(lines)
-    ddl = ", ".join(f"`{n}` string" for n in names)
-    parsed = physical_records(lines).select(
+    headers = _headers(lines)
+    first = headers.orderBy("feed_file").first()
+    names = [n.strip() or f"_c{i}" for i, n in enumerate(first["_header"].split(","))
+             ] if first else list(CATALOG_COLUMNS)
+    ddl = ", ".join(f"_{i} string" for i in range(len(names)))
+    parsed = physical_records(lines).join(headers, "feed_file", "left").select(
+        (F.col("text") == F.col("_header")).alias("_repeat"),
+        F.transform(F.split("_header", ","), lambda n: F.trim(n)).alias("_names"),
         F.from_csv("text", ddl, {"mode": "PERMISSIVE"}).alias("_r"))
-    raw = parsed.select(*[F.col("_r").getField(n).alias(n) for n in names])
+    fields = F.array(*[F.col(f"_r._{i}") for i in range(len(names))])
+    raw = parsed.select("_repeat", *[
+        F.get(fields, F.coalesce(F.nullif(F.array_position("_names", n), F.lit(0)) - 1, F.lit(i))
+              .cast("int")).alias(n) for i, n in enumerate(names)])
     kinds = ("int", "bigint", "double", "boolean")
     checks = []
     for i, n in enumerate(names):
@@ -322,7 +361,7 @@ def load_feed_inferred(lines: DataFrame) -> DataFrame:
             elif kind == "double":
                 ok = ok & v.rlike(DOUBLE_PATTERN)
             checks.append(F.bool_and(~present | ok).alias(f"c{i}_{kind}"))
-    verdict = raw.agg(*checks).collect()[0].asDict()
+    verdict = raw.where(~F.coalesce("_repeat", F.lit(False))).agg(*checks).collect()[0].asDict()
     out = []
     for i, n in enumerate(names):
         kind = next((k for k in kinds if verdict[f"c{i}_any"] and verdict[f"c{i}_{k}"]),
