@@ -19,6 +19,7 @@ and shuffles only those columns.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -99,11 +100,27 @@ def unique_catalog(listings: DataFrame, columns: Iterable[str] | None = None,
     return _unpack(kept, out_cols)
 
 
+def catalog_changes(listings: DataFrame, first: datetime.datetime,
+                    second: datetime.datetime) -> DataFrame:
+    """Tracks whose kept row differs between two arrival times, as of the second.
+
+    One aggregate finds both kept rows of a track.  ``change`` is ``added`` if
+    the track had no listing by the first time, else ``changed``.
+    """
+    row = F.struct(*_order_fields(KEEP_ORDER))
+    both = listings.where(F.col("received_at") <= F.lit(second)).groupBy("track_id").agg(
+        F.min(F.when(F.col("received_at") <= F.lit(first), row)).alias("_old"),
+        F.min(row).alias("_kept"))
+    changed = both.where(~F.col("_old").eqNullSafe(F.col("_kept"))).withColumn(
+        "change", F.when(F.col("_old").isNull(), F.lit("added")).otherwise(F.lit("changed")))
+    return _unpack(changed, ["change", *CATALOG_COLUMNS])
+
+
 def _unpack(kept: DataFrame, out_cols: list[str]) -> DataFrame:
     exprs = []
     for name in out_cols:
-        if name == "track_id":
-            exprs.append(F.col("track_id"))
+        if name in ("track_id", "change"):
+            exprs.append(F.col(name))
         elif name == "popularity":
             exprs.append((-F.col("_kept._popularity_neg")).cast("int").alias("popularity"))
         else:

@@ -164,6 +164,20 @@ def genre_spelling_variants(listings: DataFrame) -> DataFrame:
                     (F.col("genre") == F.col("_main")).alias("is_main")))
 
 
+def with_usual_genres(listings: DataFrame) -> DataFrame:
+    """Listings with every genre replaced by the most listed of its spellings.
+
+    Ties go to the first spelling in binary order; NULL stays NULL.
+    """
+    counts = listings.where(F.col("genre").isNotNull()).groupBy("genre").agg(
+        F.count(F.lit(1)).alias("_n"))
+    usual = counts.groupBy(normalized_genre().alias("_folded")).agg(
+        F.min(F.struct(-F.col("_n"), "genre"))["genre"].alias("_usual"))
+    spellings = counts.select("genre", normalized_genre().alias("_folded")).join(
+        usual, "_folded").select("genre", "_usual")
+    return listings.join(spellings, "genre", "left").withColumn("genre", F.col("_usual")).drop("_usual")
+
+
 GENRE_SPELLING_VARIANTS_SQL = (
     "WITH c AS (SELECT lower(replace(trim(genre, ' '), '’', '''')) AS normalized, genre,"
     " COUNT(*) AS listings FROM track_listings WHERE genre IS NOT NULL AND trim(genre, ' ') <> ''"

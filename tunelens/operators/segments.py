@@ -191,14 +191,27 @@ def emerging_artists(u: DataFrame, segments: Sequence[str] = ("Pop", "Rap"),
                      tracks: tuple[int, int] = (1, 5), min_mean: float = 60.0,
                      n: int = 2) -> DataFrame:
     """Artists with few tracks but a high mean popularity, top ``n`` per genre."""
+    rows = u.where(F.col("genre").isin(list(segments))).withColumn("_needed", F.lit(min_mean))
+    return _emerging(rows, tracks, n)
+
+
+def emerging_artists_by_threshold(u: DataFrame, thresholds: DataFrame,
+                                  tracks: tuple[int, int] = (1, 5), n: int = 2) -> DataFrame:
+    """Emerging artists of every threshold genre, whose mean reaches the genre's ``p75``."""
+    return _emerging(u.join(thresholds.select("genre", F.col("p75").alias("_needed")), "genre"),
+                     tracks, n)
+
+
+def _emerging(rows: DataFrame, tracks: tuple[int, int], n: int) -> DataFrame:
+    """The first ``n`` artists per genre whose mean popularity reaches ``_needed``."""
     groups = (
-        _scored(u).where(F.col("genre").isin(list(segments)) & has_text("artist_name"))
-        .groupBy(trim_spaces("artist_name").alias("artist_name"), "genre")
+        _scored(rows).where(has_text("artist_name"))
+        .groupBy(trim_spaces("artist_name").alias("artist_name"), "genre", "_needed")
         .agg(F.count(F.lit(1)).alias("track_count"),
              F.avg("popularity").alias("_mean"),
              F.max("popularity").alias("peak_popularity"))
         .where(F.col("track_count").between(tracks[0], tracks[1])
-               & (F.col("_mean") >= F.lit(min_mean)))
+               & (F.col("_mean") >= F.col("_needed")))
     )
     rank = Window.partitionBy("genre").orderBy(
         F.col("_mean").desc(), F.col("track_count").asc(), F.col("artist_name").asc())

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelens.operators import cohorts, segments, similarity
+from tunelens.operators import cohorts, momentum, segments, similarity
 from tunelens.operators.dedup import unique_catalog
 from tunelens.schema import AUDIO_FEATURES, CATALOG_COLUMNS, DEFAULT_CUTS
-from tunelens.sources.tables import LISTINGS, THRESHOLDS, read_table
+from tunelens.sources.tables import LISTINGS, PLAYS, THRESHOLDS, read_table
 
 SCORE = ["genre", "popularity"]
 ARTIST = ["genre", "popularity", "artist_name"]
@@ -137,3 +137,12 @@ def sleeper_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sleeper_tracks_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.sleeper_tracks_by_genre(*_with_table(spark, tables_dir, CATALOG_COLUMNS))
+
+
+def emerging_artists_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.emerging_artists_by_threshold(*_with_table(spark, tables_dir, ARTIST))
+
+
+def artist_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return momentum.artist_momentum(unique(spark, tables_dir, ["artist_name"]),
+                                    read_table(spark, tables_dir, PLAYS))

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tunelens.ml.training import label_summary as label_stats
 from tunelens.ml.training import training_table
-from tunelens.operators import cohorts, quality
+from tunelens.operators import cohorts, dedup, quality
 from tunelens.operators.dedup import CATALOG_DEDUP_SQL, unique_catalog
 from tunelens.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
 from tunelens.sources.csv_files import read_catalog_csv, write_catalog_csv
@@ -157,3 +157,19 @@ def genre_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.feed_delivery_lag(_listings(spark, tables_dir))
+
+
+def normalized_catalog_dedup(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Store the unique catalog with every genre under its most listed spelling."""
+    path = output_dir(spark, "normalized_catalog", out_dir)
+    write_table(unique_catalog(quality.with_usual_genres(_listings(spark, tables_dir))), path)
+    return spark.read.parquet(path)
+
+
+def catalog_changes(spark: SparkSession, tables_dir: str,
+                    first: datetime.datetime = DEFAULT_AS_OF,
+                    second: datetime.datetime = datetime.datetime(
+                        2026, 7, 1, tzinfo=datetime.timezone.utc)) -> DataFrame:
+    """What copies of the unique catalog as of ``first`` need to match it as of ``second``."""
+    return dedup.catalog_changes(_listings(spark, tables_dir), first, second)

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from tunelens.operators.dedup import unique_catalog
 from tunelens.sources.tables import LISTINGS, THRESHOLDS, output_dir, read_table, write_table
 
-UNIQUE_VIEW = "tracks_deduplicated"
+UNIQUE_VIEW = "unique_tracks"
 
 
 def register_views(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> None:
-    """Create ``track_listings``, ``genre_thresholds`` and ``tracks_deduplicated`` views.
+    """Create ``track_listings``, ``genre_thresholds`` and ``unique_tracks`` views.
 
     With ``store_dir`` the unique catalog is written there once and the view
     reads the stored table, so every statement reuses one deduplication.
@@ -55,12 +55,21 @@ def run_per_binding(spark: SparkSession, sql: str, bindings: Sequence[Mapping[st
     return out
 
 
-# Hit rate by musical key for one genre and hit cut, in SQL over the view.
-HIT_RATE_BY_KEY_STATEMENT = """
-SELECT key, COUNT(*) AS total_tracks,
-       ROUND(100.0 * COUNT_IF(popularity >= :cut) / COUNT(*), 2) AS hit_rate
-FROM tracks_deduplicated
-WHERE genre = :genre AND key IS NOT NULL AND key <> ''
-GROUP BY key
+# Hit rate by whole minutes of length, for one genre and hit cut.
+HIT_RATE_BY_LENGTH_STATEMENT = """
+SELECT FLOOR(duration_ms / 60000) AS minutes, COUNT(*) AS total_tracks,
+       CAST(ROUND(100.0 * COUNT_IF(popularity >= :cut) / COUNT(*), 2) AS DOUBLE) AS hit_rate
+FROM unique_tracks
+WHERE genre = :genre AND duration_ms IS NOT NULL
+GROUP BY 1
 HAVING COUNT(*) >= 30
 """
+
+
+def sql_hit_rate_by_length(
+        spark: SparkSession, tables_dir: str, statement: str = HIT_RATE_BY_LENGTH_STATEMENT,
+        bindings: Sequence[Mapping[str, object]] = (
+            {"genre": "Pop", "cut": 77}, {"genre": "Rap", "cut": 73})) -> DataFrame:
+    """Run an analyst's statement over the catalog views, once per set of named values."""
+    register_views(spark, tables_dir)
+    return run_per_binding(spark, statement, bindings, "genre")

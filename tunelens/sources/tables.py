@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LISTINGS = "track_listings"
 FEED_LINES = "feed_lines"
+PLAYS = "track_plays"
 THRESHOLDS = "genre_thresholds"
 
 
