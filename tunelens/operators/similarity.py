@@ -83,6 +83,10 @@ SLEEPER_TRACKS_SQL = with_unique_catalog(
     " FROM r WHERE rk <= 5")
 
 
+# Parts a genre's tracks are dealt into while they meet the genre's center.
+SALTS = 16
+
+
 def sleeper_tracks_by_genre(u: DataFrame, thresholds: Cuts, k: int = 5,
                             features: Sequence[str] = PROFILE_FEATURES) -> DataFrame:
     """Per threshold genre, the ``k`` tracks below p75 nearest that genre's hits."""
@@ -90,7 +94,11 @@ def sleeper_tracks_by_genre(u: DataFrame, thresholds: Cuts, k: int = 5,
     centers = hit_centers(rows.where(F.col("popularity") >= F.col("p90")), features)
     candidates = rows.where(F.col("popularity").isNotNull()
                             & (F.col("popularity") < F.col("p75")))
-    scored = (candidates.join(centers, "genre", "inner")
+    # Salted, so that a large genre is spread over tasks until its best rows are known.
+    salts = F.explode(F.array(*[F.lit(i) for i in range(SALTS)]))
+    salt = F.pmod(F.xxhash64("track_id"), F.lit(SALTS)).cast("int")
+    scored = (candidates.withColumn("_salt", salt)
+              .join(centers.withColumn("_salt", salts), ["genre", "_salt"])
               .withColumn("_distance", distance_to_center(features))
               .where(F.col("_distance").isNotNull()))
     rank = Window.partitionBy("genre").orderBy(F.col("_distance").asc(),
