@@ -14,6 +14,7 @@ from tunelens.plans import analyses, catalog
 from pyspark.sql import functions as F
 
 from tunelens.schema import CATALOG_SCHEMA
+from tunelens.sources.tables import output_dir
 
 
 def test_dedup_stores_table_and_counts(spark, odd, scratch_dir):
@@ -88,9 +89,18 @@ def test_export_by_genre_round_trips(spark, odd, scratch_dir):
         one = catalog.read_genre_export(spark, run, g)
         assert one.count() == u.where(u.genre == g).count()
     assert os.path.isdir(f"{run}/genre=__HIVE_DEFAULT_PARTITION__")
-    again = catalog.catalog_export_by_genre(spark, odd, scratch_dir)
-    assert again.count() == u.count()
-    assert len(glob.glob(f"{scratch_dir}/catalog_by_genre/run-*")) == 2
+    assert len(glob.glob(f"{run}/genre=Pop/*.parquet")) == 1
+
+
+def test_newest_complete_export_replaces_the_one_before(spark, odd, scratch_dir):
+    base = f"{scratch_dir}/catalog_by_genre"
+    catalog.catalog_export_by_genre(spark, odd, scratch_dir)
+    few = analyses.unique(spark, odd).where("genre = 'Pop'")
+    catalog.export_by_genre(few, output_dir(spark, "catalog_by_genre", scratch_dir))
+    # An export that never finished has no _SUCCESS marker.
+    os.makedirs(f"{output_dir(spark, 'catalog_by_genre', scratch_dir)}/genre=Rap")
+    got = catalog.read_genre_export(spark, base)
+    assert sorted(spark_rows(got)[1], key=repr) == sorted(spark_rows(few)[1], key=repr)
 
 
 def test_csv_round_trip(spark, odd, scratch_dir):
@@ -155,6 +165,25 @@ def test_csv_file_read_modes(spark, sf001, scratch_dir):
     assert dict(inferred.dtypes)["danceability"] == "double"
 
 
+def test_one_csv_file_is_shared_by_tasks(spark, scratch_dir):
+    # Made-up titles with quotes, line breaks and commas, at every place a split may cut.
+    from tunelens.sources.csv_files import read_catalog_csv, write_catalog_csv
+    titles = ['7" single', 'two\nlines', 'a\r\nb', '"', ' , ', 'plain', '\n\n', None]
+    rows = [("Pop", None, titles[i % 8], f"t{i}") + (None,) * 13 + (i / 7,) for i in range(3000)]
+    catalog_rows = spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1)
+    write_catalog_csv(catalog_rows, f"{scratch_dir}/csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9973")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert spark.read.text(f"{scratch_dir}/csv").rdd.getNumPartitions() > 5
+        got = spark_rows(read_catalog_csv(spark, f"{scratch_dir}/csv"))[1]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(got, key=repr) == sorted(spark_rows(catalog_rows)[1], key=repr)
+
+
 def test_feed_line_modes(spark, sf001):
     from tunelens.sources import feed
     lines = spark.read.parquet(f"{sf001}/feed_lines.parquet")

@@ -107,19 +107,41 @@ def catalog_changes(listings: DataFrame, first: datetime.datetime,
     One aggregate finds both kept rows of a track.  ``change`` is ``added`` if
     the track had no listing by the first time, else ``changed``.
     """
+    changed = _changed(listings.where(F.col("received_at") <= F.lit(second)),
+                       F.col("received_at") <= F.lit(first))
+    return _unpack(changed, CATALOG_COLUMNS, F.when(F.col("_old").isNull(), F.lit("added"))
+                   .otherwise(F.lit("changed")).alias("change"))
+
+
+def merged_rows(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Tracks whose kept row changes when ``arrivals`` join the ``stored`` rows.
+
+    Each comes with its new row, and with the genre and score of the row that
+    it replaces; ``had_old`` is false for a track seen for the first time.
+    Only stored rows of arriving ids are compared, NULL being one id.
+    """
+    ids = arrivals.select(F.col("track_id").alias("_id")).distinct()
+    touched = stored.join(ids, F.col("track_id").eqNullSafe(F.col("_id")), "left_semi")
+    both = touched.select(*CATALOG_COLUMNS, F.lit(True).alias("_stored")).unionByName(
+        arrivals.select(*CATALOG_COLUMNS, F.lit(False).alias("_stored")))
+    return _unpack(
+        _changed(both, F.col("_stored")), CATALOG_COLUMNS,
+        F.col("_old").isNotNull().alias("had_old"), F.col("_old.genre").alias("old_genre"),
+        (-F.col("_old._popularity_neg")).cast("int").alias("old_popularity"))
+
+
+def _changed(listings: DataFrame, earlier: Column) -> DataFrame:
+    """Tracks whose kept row differs from the one kept of their ``earlier`` listings alone."""
     row = F.struct(*_order_fields(KEEP_ORDER))
-    both = listings.where(F.col("received_at") <= F.lit(second)).groupBy("track_id").agg(
-        F.min(F.when(F.col("received_at") <= F.lit(first), row)).alias("_old"),
-        F.min(row).alias("_kept"))
-    changed = both.where(~F.col("_old").eqNullSafe(F.col("_kept"))).withColumn(
-        "change", F.when(F.col("_old").isNull(), F.lit("added")).otherwise(F.lit("changed")))
-    return _unpack(changed, ["change", *CATALOG_COLUMNS])
+    return listings.groupBy("track_id").agg(
+        F.min(F.when(earlier, row)).alias("_old"), F.min(row).alias("_kept"),
+    ).where(~F.col("_old").eqNullSafe(F.col("_kept")))
 
 
-def _unpack(kept: DataFrame, out_cols: list[str]) -> DataFrame:
-    exprs = []
+def _unpack(kept: DataFrame, out_cols: list[str], *more: Column) -> DataFrame:
+    exprs = list(more)
     for name in out_cols:
-        if name in ("track_id", "change"):
+        if name == "track_id":
             exprs.append(F.col(name))
         elif name == "popularity":
             exprs.append((-F.col("_kept._popularity_neg")).cast("int").alias("popularity"))

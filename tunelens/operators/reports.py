@@ -124,7 +124,10 @@ REPORT_COLUMN_MEANS_SQL = with_unique_catalog(
         for c in NUMERIC_COLUMNS) + ")")
 
 
-def preview(df: DataFrame, order: str = "track_id", rows: int = 20, places: int = 4,
+PREVIEW_ROWS = 20
+
+
+def preview(df: DataFrame, order: str = "track_id", rows: int = PREVIEW_ROWS, places: int = 4,
             width: int = 20) -> DataFrame:
     """A bounded extract: first ``rows`` rows, doubles rounded, long text cut."""
     cut = width - 3

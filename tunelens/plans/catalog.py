@@ -14,7 +14,9 @@ from tunelens.operators import cohorts, dedup, quality
 from tunelens.operators.dedup import CATALOG_DEDUP_SQL, unique_catalog
 from tunelens.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
 from tunelens.sources.csv_files import read_catalog_csv, write_catalog_csv
-from tunelens.sources.tables import LISTINGS, THRESHOLDS, output_dir, read_table, write_table
+from tunelens.sources.tables import (
+    LISTINGS, THRESHOLDS, newest_run, output_dir, read_table, write_table,
+)
 
 # Folder value that stands for an empty-string genre (Spark would otherwise
 # store it with the NULL genre).
@@ -66,16 +68,22 @@ CATALOG_AS_OF_SQL = CATALOG_DEDUP_SQL.replace(
 def export_by_genre(u: DataFrame, path: str) -> None:
     """Write ``u`` to the new folder ``path``, one subfolder per genre value as stored.
 
-    Each export is a complete new folder tree, so it replaces the previous
-    export as a whole for every reader of the new path.
+    Rows are gathered by genre first, so a small genre is one file and a large
+    one is split over several tasks.
     """
     folder = F.when(F.col("genre") == F.lit(""), F.lit(EMPTY_GENRE_FOLDER)).otherwise(
         F.col("genre"))
-    write_table(u.withColumn("genre", folder), path, partition_by=["genre"])
+    write_table(u.withColumn("genre", folder).hint("rebalance", "genre"), path,
+                partition_by=["genre"])
 
 
 def read_genre_export(spark: SparkSession, path: str, genre: str | None = None) -> DataFrame:
-    """Read a genre export back (all folders, or only the folder of ``genre``)."""
+    """Read a genre export back (all folders, or only the folder of ``genre``).
+
+    ``path`` is one export, or the folder that exports are written to: then the
+    newest complete one counts, which so replaces those before it as a whole.
+    """
+    path = newest_run(spark, path)
     schema = T.StructType([f for f in CATALOG_SCHEMA.fields if f.name != "genre"]
                           + [T.StructField("genre", T.StringType())])
     df = spark.read.schema(schema).option("basePath", path).parquet(path)

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunelens.operators import cohorts, reports, segments, similarity
@@ -67,7 +68,12 @@ def report_column_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.preview(_u(spark, tables_dir))
+    """The first twenty tracks; only their listings are deduplicated."""
+    listings = read_table(spark, tables_dir, LISTINGS)
+    ids = listings.select(F.col("track_id").alias("_id")).distinct().orderBy(
+        F.col("_id").asc_nulls_first()).limit(reports.PREVIEW_ROWS)
+    first = listings.join(F.broadcast(ids), F.col("track_id").eqNullSafe(F.col("_id")), "left_semi")
+    return reports.preview(unique_catalog(first))
 
 
 def _store(result: DataFrame, path: str) -> int:

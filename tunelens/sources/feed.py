@@ -82,23 +82,26 @@ def _with_state(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     }).drop("_flips", "_fixed")
 
 
-def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
+                     returns_end_lines: bool = True) -> DataFrame:
     """Group feed lines into CSV records.
 
     Returns ``(feed_file, record_start, record_no, text, n_lines)`` for every
     record after the header: ``record_start`` is its first line number,
     ``record_no`` its 1-based position among the file's data records and
-    ``text`` its lines joined by ``\\n``.  Blank records are dropped.
+    ``text`` its lines joined by ``\\n``.  Blank records are dropped.  Without
+    ``returns_end_lines`` a ``\\r`` before a line break within quotes is data.
     """
+    bare = F.regexp_replace("line", "\r$", "")
     base = lines.select(
-        "feed_file", "line_no",
-        F.regexp_replace("line", "\r$", "").alias("text"),
+        "feed_file", "line_no", (bare if returns_end_lines else F.col("line")).alias("text"),
+        (bare != F.lit("")).alias("_filled"),
     ).withColumns({
         "_chunk": F.floor(F.col("line_no") / F.lit(chunk_lines)),
     }).withColumns({
         "_end0": F.concat(F.lit(","), "text").rlike(_OPENS).cast("int"),
         "_end1": F.col("text").rlike(_STAYS).cast("int"),
-        "_data": (F.col("text") != F.lit("")) & (F.col("line_no") > 1),
+        "_data": F.col("_filled") & (F.col("line_no") > 1),
     })
     in_chunk = Window.partitionBy("feed_file", "_chunk").orderBy("line_no")
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -157,7 +160,9 @@ def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -
         F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"),
         "n_lines",
     )
-    return single.unionByName(spanning)
+    records = single.unionByName(spanning)
+    return records if returns_end_lines else records.withColumn(
+        "text", F.regexp_replace("text", "\r\\z", ""))
 
 
 def split_fields(text: Column) -> Column:
@@ -249,9 +254,11 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
     return typed.select(*keep, *CATALOG_COLUMNS, "_fields", bad.alias("_bad_column"))
 
 
-def load_feed(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def load_feed(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
+              returns_end_lines: bool = True) -> DataFrame:
     """Typed catalog rows of every feed file, damaged rows kept with NULLs."""
-    rows = parse_records(assemble_records(lines, chunk_lines), keep=["feed_file"])
+    rows = parse_records(assemble_records(lines, chunk_lines, returns_end_lines),
+                         keep=["feed_file"])
     return rows.select(*CATALOG_COLUMNS, "feed_file")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def newest_run(spark: SparkSession, base: str) -> str:
+    """The newest complete run folder under ``base``, or ``base`` itself if it holds none."""
+    pattern, fs = _hadoop_path(spark, f"{base.rstrip('/')}/run-*/_SUCCESS")
+    runs = sorted(s.getPath().getParent().toString() for s in fs.globStatus(pattern) or [])
+    return runs[-1] if runs else base
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -101,3 +109,41 @@ def committed_batch_dirs(spark: SparkSession, root: str) -> list[str]:
         if batch not in chosen or name < chosen[batch]:
             chosen[batch] = name
     return [chosen[b] for b in sorted(chosen)]
+
+
+#: Batches per group of batch folders; each group opens with all earlier batches folded into one.
+FOLD_EVERY = 50
+
+
+def live_batch_dirs(spark: SparkSession, root: str) -> list[str]:
+    """The folders that together hold the state of the log under ``root``.
+
+    They are those of the newest group whose opening fold is complete, so a
+    reader lists and reads a bounded number of batches however long the
+    stream has run.
+    """
+    pattern, fs = _hadoop_path(spark, f"{root.rstrip('/')}/group=*")
+    groups = sorted((int(s.getPath().getName().split("=", 1)[1])
+                     for s in fs.globStatus(pattern) or []), reverse=True)
+    for group in groups:
+        folder = f"{root}/group={group}"
+        if group == 0 or batch_committed(spark, folder, group * FOLD_EVERY - 1):
+            return committed_batch_dirs(spark, folder)
+    return []
+
+
+def append_batch(spark: SparkSession, root: str, batch_id: int, rows: Callable[[], DataFrame],
+                 folded: Callable[[], DataFrame]) -> str:
+    """Commit ``rows()`` as one batch of the log under ``root``, once; return its folder.
+
+    The first batch of a group first stores ``folded()``, the state of all
+    earlier batches.  Both run only if that part is not committed yet, so a
+    replayed batch changes nothing.
+    """
+    group = batch_id // FOLD_EVERY
+    folder, fold_id = f"{root}/group={group}", group * FOLD_EVERY - 1
+    if group and not batch_committed(spark, folder, fold_id):
+        folded().write.parquet(batch_attempt_dir(folder, fold_id))
+    if not batch_committed(spark, folder, batch_id):
+        rows().write.parquet(batch_attempt_dir(folder, batch_id))
+    return next(d for d in committed_batch_dirs(spark, folder) if f"/batch_id={batch_id}/" in d)

@@ -1,47 +1,29 @@
 """Keep the unique catalog and its genre counts current as listings stream in.
 
-One stateful streaming query, keyed by track id, holds the currently kept
-listing of every track in Spark's state store.  For each micro-batch the
-state function compares the arrivals of a track with its kept row under the
-keep rule of the unique catalog; when the kept row changes it emits the new
-row together with the genre and score of the row it replaces.  The work per
-batch grows with the batch, not with the catalog.
-
-The ``foreachBatch`` sink writes, per batch id, a new attempt folder of:
-
-* ``catalog/batch_id=<n>``: the tracks whose kept row changed, with the new row;
-* ``genre_deltas/batch_id=<n>``: per genre, the change in tracks, scored tracks
-  and the popularity sum (the replaced row retracted, the new row added).
-
-A replayed batch that was already committed is skipped, and readers take one
-committed attempt per batch, so a replay changes nothing and nothing is
-overwritten.  The
-current catalog is the keep-rule minimum over the change rows (the latest
-change of each track), and the genre counts are the sums of the deltas.
-Late listings are merged like any other: the query has no watermark and
-never drops a row.
+Each micro-batch is merged with built-in aggregates: the stored rows of its
+track ids and the arrivals are reduced together under the keep rule of the
+unique catalog, and the tracks whose kept row moves are appended to two logs:
+
+* ``catalog``: the new rows, each with the genre and score of the row it replaces;
+* ``genre_deltas``: per genre, the change in tracks, scored tracks and the
+  popularity sum (the replaced row retracted, the new row added).
+
+The current catalog is the keep-rule minimum over the first log, the genre
+counts are the sums of the second.  Now and then all earlier batches are folded
+into one, so readers never face the whole history.  A batch that was committed
+is skipped when it is replayed, so stops and restarts change nothing.  Late
+listings are merged like any other.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from tunelens.operators.dedup import KEEP_ORDER, unique_catalog
-from tunelens.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
-from tunelens.sources.tables import batch_attempt_dir, batch_committed, committed_batch_dirs
 
-# The state function runs in Python workers; pickling this module by value
-# ships it with the function, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tunelens.operators.dedup import merged_rows, unique_catalog
+from tunelens.schema import CATALOG_SCHEMA
+from tunelens.sources.tables import append_batch, live_batch_dirs
 
 LISTING_SCHEMA = T.StructType(list(CATALOG_SCHEMA.fields) + [
     T.StructField("feed_file", T.StringType()),
@@ -49,89 +31,12 @@ LISTING_SCHEMA = T.StructType(list(CATALOG_SCHEMA.fields) + [
     T.StructField("received_at", T.TimestampType()),
 ])
 
-_DOUBLES = [f.name for f in CATALOG_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)]
-_INTS = [f.name for f in CATALOG_SCHEMA.fields if isinstance(f.dataType, T.IntegerType)]
-_OTHERS = [c for c in CATALOG_COLUMNS if c != "track_id"]
-
-# Pandas holds NULL and NaN alike, so each double travels with a NaN flag.
-_FLAGS = [f"{c}__nan" for c in _DOUBLES]
-
-STATE_SCHEMA = T.StructType(
-    [f for f in CATALOG_SCHEMA.fields if f.name != "track_id"])
-
-CHANGE_SCHEMA = T.StructType(
-    [T.StructField("track_id", T.StringType())]
-    + [f for f in CATALOG_SCHEMA.fields if f.name != "track_id"]
-    + [T.StructField(f, T.BooleanType()) for f in _FLAGS]
-    + [T.StructField("had_old", T.BooleanType()),
-       T.StructField("old_genre", T.StringType()),
-       T.StructField("old_popularity", T.IntegerType())])
-
-
-def _order_key(row: dict) -> tuple:
-    parts = []
-    for c in KEEP_ORDER:
-        v = row[c]
-        if c == "popularity":
-            parts.append((1,) if v is None else (0, -v))
-        elif v is None:
-            parts.append((0,))
-        elif isinstance(v, float) and math.isnan(v):
-            parts.append((2,))
-        else:
-            parts.append((1, v))
-    return tuple(parts)
-
-
-def _rows(pdf: pd.DataFrame) -> list[dict]:
-    out = []
-    for rec in pdf.to_dict("records"):
-        row = {}
-        for c in _OTHERS:
-            v = rec[c]
-            if c in _DOUBLES:
-                row[c] = float("nan") if rec[f"{c}__nan"] else (None if pd.isna(v) else float(v))
-            elif c in _INTS:
-                row[c] = None if pd.isna(v) else int(v)
-            else:
-                row[c] = None if v is None or (isinstance(v, float) and math.isnan(v)) else v
-        out.append(row)
-    return out
-
-
-def merge_track(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Merge one track's arrivals into its kept row; emit a change when it moves."""
-    old = None
-    if state.exists:
-        old = dict(zip(STATE_SCHEMA.names, state.get))
-    best = old
-    for pdf in batches:
-        for row in _rows(pdf):
-            if best is None or _order_key(row) < _order_key(best):
-                best = row
-    if best is None or (old is not None and _order_key(best) == _order_key(old)):
-        return
-    state.update(tuple(best[c] for c in STATE_SCHEMA.names))
-    change: dict[str, list] = {"track_id": [key[0]]}
-    for c in _OTHERS:
-        v = best[c]
-        if c in _DOUBLES:
-            nan = v is not None and math.isnan(v)
-            change[f"{c}__nan"] = [nan]
-            change[c] = [None if v is None or nan else v]
-        else:
-            change[c] = [v]
-    change["had_old"] = [old is not None]
-    change["old_genre"] = [old["genre"] if old is not None else None]
-    change["old_popularity"] = [old["popularity"] if old is not None else None]
-    yield pd.DataFrame(change, columns=CHANGE_SCHEMA.names, dtype=object)
-
-
-def _restore(changes: DataFrame) -> DataFrame:
-    """Change rows with NaN put back into the flagged doubles."""
-    return changes.withColumns({
-        c: F.when(F.col(f"{c}__nan"), F.lit(float("nan"))).otherwise(F.col(c))
-        for c in _DOUBLES})
+DELTA_SCHEMA = T.StructType([
+    T.StructField("genre", T.StringType()),
+    T.StructField("d_tracks", T.LongType()),
+    T.StructField("d_scored", T.LongType()),
+    T.StructField("d_sum", T.LongType()),
+])
 
 
 def genre_deltas(changes: DataFrame) -> DataFrame:
@@ -144,9 +49,23 @@ def genre_deltas(changes: DataFrame) -> DataFrame:
         F.col("old_genre").alias("genre"), F.lit(-1).alias("d_tracks"),
         (-F.col("old_popularity").isNotNull().cast("int")).alias("d_scored"),
         (-F.coalesce(F.col("old_popularity").cast("bigint"), F.lit(0))).alias("d_sum"))
-    return added.unionByName(removed).groupBy("genre").agg(
-        F.sum("d_tracks").alias("d_tracks"), F.sum("d_scored").alias("d_scored"),
-        F.sum("d_sum").alias("d_sum"))
+    return _summed(added.unionByName(removed))
+
+
+def _summed(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("genre").agg(*[F.sum(c).alias(c) for c in DELTA_SCHEMA.names[1:]])
+
+
+def merge_batch(spark: SparkSession, arrivals: DataFrame, state_dir: str, batch_id: int) -> None:
+    """Merge one batch of listings into the stored catalog and its genre counts."""
+    changed = append_batch(
+        spark, f"{state_dir}/catalog", batch_id,
+        rows=lambda: merged_rows(_read_log(spark, state_dir, "catalog", CATALOG_SCHEMA), arrivals),
+        folded=lambda: read_catalog(spark, state_dir))
+    append_batch(
+        spark, f"{state_dir}/genre_deltas", batch_id,
+        rows=lambda: genre_deltas(spark.read.parquet(changed)),
+        folded=lambda: _summed(_read_log(spark, state_dir, "genre_deltas", DELTA_SCHEMA)))
 
 
 def upsert_catalog_stream(spark: SparkSession, source_dir: str, state_dir: str,
@@ -155,42 +74,15 @@ def upsert_catalog_stream(spark: SparkSession, source_dir: str, state_dir: str,
     reader = spark.readStream.schema(LISTING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    listings = reader.parquet(source_dir)
-    encoded = listings.select(
-        *CATALOG_COLUMNS, *[F.isnan(F.col(c)).alias(f"{c}__nan") for c in _DOUBLES])
-    changes = encoded.groupBy("track_id").applyInPandasWithState(
-        merge_track, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        catalog_root, deltas_root = f"{state_dir}/catalog", f"{state_dir}/genre_deltas"
-        done_catalog = batch_committed(spark, catalog_root, batch_id)
-        done_deltas = batch_committed(spark, deltas_root, batch_id)
-        if done_catalog and done_deltas:
-            return
-        restored = _restore(batch).persist()
-        if not done_catalog:
-            restored.select(*CATALOG_COLUMNS).write.parquet(
-                batch_attempt_dir(catalog_root, batch_id))
-        if not done_deltas:
-            genre_deltas(restored).write.parquet(batch_attempt_dir(deltas_root, batch_id))
-        restored.unpersist()
-
-    query = (changes.writeStream.foreachBatch(write_batch).outputMode("update")
+    query = (reader.parquet(source_dir).writeStream
+             .foreachBatch(lambda batch, batch_id: merge_batch(spark, batch, state_dir, batch_id))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-DELTA_SCHEMA = T.StructType([
-    T.StructField("genre", T.StringType()),
-    T.StructField("d_tracks", T.LongType()),
-    T.StructField("d_scored", T.LongType()),
-    T.StructField("d_sum", T.LongType()),
-])
-
-
-def _read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    dirs = committed_batch_dirs(spark, root)
+def _read_log(spark: SparkSession, state_dir: str, log: str, schema: T.StructType) -> DataFrame:
+    dirs = live_batch_dirs(spark, f"{state_dir}/{log}")
     if not dirs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*dirs)
@@ -198,18 +90,14 @@ def _read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataF
 
 def read_catalog(spark: SparkSession, state_dir: str) -> DataFrame:
     """The kept catalog: per track, the keep-rule minimum of its change rows."""
-    return unique_catalog(_read_batches(spark, f"{state_dir}/catalog", CATALOG_SCHEMA))
+    return unique_catalog(_read_log(spark, state_dir, "catalog", CATALOG_SCHEMA))
 
 
 def read_genre_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per genre of the kept catalog: tracks, scored tracks, mean popularity."""
-    deltas = _read_batches(spark, f"{state_dir}/genre_deltas", DELTA_SCHEMA)
-    return (deltas.groupBy("genre")
-            .agg(F.sum("d_tracks").alias("track_count"),
-                 F.sum("d_scored").alias("scored_count"),
-                 F.sum("d_sum").alias("_sum"))
-            .where(F.col("track_count") != 0)
-            .select("genre", "track_count", "scored_count",
-                    F.try_divide(F.col("_sum").cast("double"), F.col("scored_count"))
+    return (_summed(_read_log(spark, state_dir, "genre_deltas", DELTA_SCHEMA))
+            .where(F.col("d_tracks") != 0)
+            .select("genre", F.col("d_tracks").alias("track_count"),
+                    F.col("d_scored").alias("scored_count"),
+                    F.try_divide(F.col("d_sum").cast("double"), F.col("d_scored"))
                     .alias("avg_popularity")))
-

@@ -1,8 +1,8 @@
 """Ingest delivered CSV feed files as they land, exactly once.
 
 The landing folder is read with Spark's file stream source (each new file
-once, recorded in the checkpoint's source log).  Every micro-batch is split
-into numbered lines and parsed by the same distributed parser as the batch
+once, recorded in the checkpoint's source log), large files in several splits.
+The lines of every micro-batch are numbered and parsed by the same distributed parser as the batch
 load, then written to its own ``batch_id=<n>`` folder of the catalog table.
 Each batch writes a new ``attempt`` folder under its batch id; a batch that
 is replayed after it was already committed is skipped, and readers take one
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tunelens.schema import CATALOG_SCHEMA
 from tunelens.sources import feed
+from tunelens.sources.feed_files import numbered, split_lines
 from tunelens.sources.tables import batch_attempt_dir, batch_committed, committed_batch_dirs
 
 
@@ -29,29 +30,20 @@ def _relative_path(landing_dir: str) -> F.Column:
     return F.regexp_extract(F.col("_metadata.file_path"), f"^.*?{re.escape(root)}/(.*)$", 1)
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """``(feed_file, line_no, line)`` rows of whole-file rows ``(feed_file, value)``."""
-    return files.select("feed_file", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")
-                        ).select("feed_file", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                                 "line")
-
-
 def ingest_feed_files(spark: SparkSession, landing_dir: str, table_dir: str,
                       checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Process every feed file that has landed and not been ingested yet, then stop."""
-    reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(landing_dir).select(
-        _relative_path(landing_dir).alias("feed_file"), "value")
+    lines = split_lines(reader, landing_dir, _relative_path(landing_dir))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_committed(spark, table_dir, batch_id):
             return
-        feed.load_feed(file_lines(batch)).write.parquet(batch_attempt_dir(table_dir, batch_id))
+        feed.load_feed(numbered(batch)).write.parquet(batch_attempt_dir(table_dir, batch_id))
 
-    query = (files.writeStream.foreachBatch(write_batch)
+    query = (lines.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
