@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def regression_metrics(df: DataFrame, label: str = "popularity",
-                       prediction: str = "prediction") -> DataFrame:
-    """RMSE, MAE and R² in one aggregate; R² is NULL when every label is equal."""
+                       prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
+    """RMSE, MAE and R², for each group of ``by`` if given, in one aggregate.
+
+    R² is NULL when every label is equal.
+    """
     y = F.col(label).cast("double")
     p = F.col(prediction).cast("double")
-    stats = df.agg(
+    stats = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum((y - p) * (y - p)).alias("_sse"),
         F.sum(F.abs(y - p)).alias("_sae"),
@@ -22,7 +25,7 @@ def regression_metrics(df: DataFrame, label: str = "popularity",
     n = F.col("_n")
     sst = F.col("_var") * n
     return stats.select(
-        F.when(n > 0, F.sqrt(F.col("_sse") / n)).alias("rmse"),
+        *by, F.when(n > 0, F.sqrt(F.col("_sse") / n)).alias("rmse"),
         F.when(n > 0, F.col("_sae") / n).alias("mae"),
         F.when((n > 0) & (sst > 0), F.lit(1.0) - F.col("_sse") / sst).alias("r2"),
     )

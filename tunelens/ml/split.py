@@ -8,7 +8,7 @@ partitioning.)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKETS = 1_000_000
@@ -26,5 +26,4 @@ def split_sides(df: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataF
 def side_sizes(split: DataFrame) -> DataFrame:
     """Rows and share of each side."""
     sizes = split.groupBy("side").agg(F.count(F.lit(1)).alias("rows"))
-    total = split.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
-    return sizes.withColumn("share", F.col("rows") / total)
+    return sizes.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))

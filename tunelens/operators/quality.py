@@ -212,3 +212,13 @@ FEED_DELIVERY_LAG_SQL = (
     " AS late_rows, MAX((epoch_us(received_at) - epoch_us(listed_at)) / 1000000.0)"
     " AS max_lag_seconds, MIN(received_at) AS first_received_at,"
     " MAX(received_at) AS last_received_at FROM track_listings GROUP BY feed_file")
+
+
+def genre_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per genre of either catalog, its tracks and mean popularity in both."""
+    both = before.select("genre", "popularity", F.lit("before").alias("_at")).unionByName(
+        after.select("genre", "popularity", F.lit("after").alias("_at")))
+    return both.groupBy("genre").agg(
+        *[F.count_if(F.col("_at") == at).alias(f"tracks_{at}") for at in ("before", "after")],
+        *[F.avg(F.when(F.col("_at") == at, F.col("popularity"))).alias(f"avg_popularity_{at}")
+          for at in ("before", "after")])

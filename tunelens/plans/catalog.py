@@ -13,9 +13,10 @@ from tunelens.ml.training import training_table
 from tunelens.operators import cohorts, dedup, quality
 from tunelens.operators.dedup import CATALOG_DEDUP_SQL, unique_catalog
 from tunelens.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
+from tunelens.sources import feed
 from tunelens.sources.csv_files import read_catalog_csv, write_catalog_csv
 from tunelens.sources.tables import (
-    LISTINGS, THRESHOLDS, newest_run, output_dir, read_table, write_table,
+    FEED_LINES, LISTINGS, THRESHOLDS, newest_run, output_dir, read_table, write_table,
 )
 
 # Folder value that stands for an empty-string genre (Spark would otherwise
@@ -116,6 +117,29 @@ CATALOG_CSV_ROUNDTRIP_SQL = (
                 else f.name for f in CATALOG_SCHEMA.fields) + " FROM u")
 
 
+def import_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Store delivered catalog CSV files as a typed Parquet table for all later jobs."""
+    path = output_dir(spark, "catalog_import", out_dir)
+    write_table(read_catalog_csv(spark, csv_path), path)
+    return spark.read.parquet(path)
+
+
+def catalog_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add a delivery's feed files to the listings held so far; report the change per genre.
+
+    Stores the damaged records with their reason, the merged listings and the
+    refreshed unique catalog.
+    """
+    root = output_dir(spark, "catalog_refresh", out_dir)
+    held, lines = _listings(spark, tables_dir), read_table(spark, tables_dir, FEED_LINES)
+    write_table(feed.quarantine_feed(lines), f"{root}/quarantine")
+    write_table(held.select(*CATALOG_COLUMNS).unionByName(
+        feed.load_sound_feed(lines).select(*CATALOG_COLUMNS)), f"{root}/listings")
+    write_table(unique_catalog(spark.read.parquet(f"{root}/listings")), f"{root}/catalog")
+    return quality.genre_changes(unique_catalog(held, ["genre", "popularity"]),
+                                 spark.read.parquet(f"{root}/catalog"))
+
+
 def listing_quarantine(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Split the listings into a clean table and a quarantine table with reasons."""

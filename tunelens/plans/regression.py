@@ -8,7 +8,9 @@ every pass and a lost executor recomputes from the checkpoint.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 from tunelens.ml import encoding, metrics, models
 from tunelens.ml.split import side_sizes, split_sides
 from tunelens.ml.training import label_summary, training_table
-from tunelens.sources.tables import LISTINGS, output_dir, read_table, shared_dir, write_table
+from tunelens.sources.tables import (
+    LISTINGS, THRESHOLDS, output_dir, read_table, shared_dir, write_table,
+)
 
 
 def training(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +118,8 @@ def popularity_model_run(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """The whole regression, storing predictions, importances, split sizes and label stats."""
     root = output_dir(spark, "regression", out_dir)
-    sides = _sides(spark, tables_dir)
+    write_table(_sides(spark, tables_dir), f"{root}/rows", partition_by=["side"])
+    sides = spark.read.parquet(f"{root}/rows")
     write_table(side_sizes(sides), f"{root}/split_sizes")
     write_table(label_summary(sides), f"{root}/label_summary")
     prep = prepare(spark, tables_dir, sides)
@@ -130,3 +135,42 @@ def popularity_model_run(spark: SparkSession, tables_dir: str,
     path = f"{root}/metrics"
     write_table(result, path)
     return spark.read.parquet(path)
+
+
+def popularity_model_by_genre(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              parallelism: int = 4) -> DataFrame:
+    """One elastic net per genre of the threshold table, with its test metrics.
+
+    Shows in which genres the audio features predict popularity.  A genre
+    without train or test rows gets no model and NULL metrics.  The rows are
+    stored once, gathered by genre, so each fit reads its own; up to
+    ``parallelism`` genres are fitted at a time.
+    """
+    root = output_dir(spark, "regression_by_genre", out_dir)
+    wanted = read_table(spark, tables_dir, THRESHOLDS).select("genre")
+    genres = [r["genre"] for r in wanted.collect()]
+    rows = training_table(read_table(spark, tables_dir, LISTINGS), genres)
+    write_table(split_sides(rows).repartitionByRange("genre", "side", "track_id")
+                .sortWithinPartitions("genre", "side"), f"{root}/rows")
+    stored = spark.read.parquet(f"{root}/rows")
+    test = F.col("side") == "test"
+    sizes = stored.groupBy("genre").agg(F.count(F.lit(1)).alias("row_count"),
+                                        F.count_if(test).alias("test_rows"))
+    both = [r["genre"] for r in sizes.where(
+        (F.col("test_rows") > 0) & (F.col("test_rows") < F.col("row_count"))).collect()]
+
+    def scored(genre: str) -> DataFrame:
+        prep = prepare(spark, tables_dir, stored.where(F.col("genre") == genre))
+        return models.predict(models.fit_elastic_net(prep.train), prep.test)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        predictions = list(pool.map(scored, both))
+    result = wanted.join(sizes, "genre", "left").fillna(0, ["row_count", "test_rows"])
+    if predictions:
+        errors = metrics.regression_metrics(reduce(DataFrame.unionByName, predictions),
+                                            by=["genre"])
+        result = result.join(errors, "genre", "left")
+    else:
+        result = result.withColumns({c: F.lit(None).cast("double") for c in ("rmse", "mae", "r2")})
+    write_table(result, f"{root}/metrics")
+    return spark.read.parquet(f"{root}/metrics")

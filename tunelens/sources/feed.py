@@ -254,6 +254,11 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
     return typed.select(*keep, *CATALOG_COLUMNS, "_fields", bad.alias("_bad_column"))
 
 
+def _failing() -> Column:
+    """Whether a parsed record has a wrong field count or an invalid value."""
+    return (F.col("_fields") != len(CATALOG_COLUMNS)) | F.col("_bad_column").isNotNull()
+
+
 def load_feed(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
               returns_end_lines: bool = True) -> DataFrame:
     """Typed catalog rows of every feed file, damaged rows kept with NULLs."""
@@ -262,12 +267,18 @@ def load_feed(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
     return rows.select(*CATALOG_COLUMNS, "feed_file")
 
 
+def load_sound_feed(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Typed catalog rows of the records that ``quarantine_feed`` does not list."""
+    rows = parse_records(assemble_records(lines, chunk_lines), keep=["feed_file"])
+    return rows.where(~_failing()).select(*CATALOG_COLUMNS, "feed_file")
+
+
 def quarantine_feed(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Records with other than 18 fields or an unparseable value, with the reason."""
     rows = parse_records(assemble_records(lines, chunk_lines),
                          keep=["feed_file", "record_no"])
     n = len(CATALOG_COLUMNS)
-    return rows.where((F.col("_fields") != n) | F.col("_bad_column").isNotNull()).select(
+    return rows.where(_failing()).select(
         "feed_file", F.col("record_no").cast("bigint").alias("record_no"),
         F.col("_fields").alias("fields"),
         F.when(F.col("_fields") != n, F.lit("field_count")).otherwise(F.lit("bad_value"))
@@ -287,15 +298,13 @@ def audit_feed(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Data
         "feed_file", F.regexp_replace(text, f"^{_BOM}", "").alias("_header"))
     records = assemble_records(lines, chunk_lines)
     rows = parse_records(records, keep=["feed_file", "text"])
-    n = len(CATALOG_COLUMNS)
-    failing = (F.col("_fields") != n) | F.col("_bad_column").isNotNull()
     stats = (
         rows.join(headers, "feed_file", "left")
         .groupBy("feed_file")
         .agg(F.count(F.lit(1)).alias("records"),
              F.count_if(F.regexp_replace("text", f"^{_BOM}", "") == F.col("_header"))
              .alias("header_repeats"),
-             F.count_if(failing).alias("quarantined"))
+             F.count_if(_failing()).alias("quarantined"))
     )
     counts = ["records", "header_repeats", "quarantined"]
     return (
