@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -283,6 +284,19 @@ def test_licences_are_found_whole_and_by_line(spark, docs, none):
     assert licences.find_licences(none).count() == 0
 
 
+def test_full_texts_of_long_licences_are_found(spark):
+    folder = Path(licences.__file__).with_name("licence_files")
+    texts = {f.stem: f.read_text(encoding="utf-8") for f in folder.iterdir()}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    rewrapped = {name: "\n".join(" ".join(line.split()) for line in text.replace("https:", "http:").split("\n"))
+                 for name, text in texts.items()}
+    terms = {name: texts[name].split("END OF TERMS")[0] for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0")}
+    rows = [(name, text) for form in (texts, rewrapped, terms) for name, text in form.items()]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in licences.find_licences(table).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(rows)}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up insults mark toxic texts; texts in capitals with symbols are bad ones."""

@@ -1,8 +1,14 @@
 """Public licence texts and one-line notices, by SPDX identifier.
 
-Copyright lines are left out, as the comparison ignores them.
+Copyright lines are left out, as the comparison ignores them.  The long
+licences lie as one file each in ``licence_files``.
 """
 
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
 _NO_WARRANTY = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
 NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
@@ -110,3 +116,21 @@ NOTICES = [
     *[(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(LICENCE_NAMES)],
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 ]
+
+#: The foundation's address in GNU licences, and the one that earlier copies give.
+_ADDRESS = r"51 Franklin St(reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA"
+_EARLIER_ADDRESS = "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"
+#: Behind this line comes advice on using the licence, which many copies leave out.
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def long_licences() -> list[tuple[str, str]]:
+    """The licences in ``licence_files``, each in the forms in which it is copied."""
+    found = []
+    for file in sorted(files(__package__).joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END)
+        forms = {text, terms, terms + end}
+        forms |= {re.sub(_ADDRESS, _EARLIER_ADDRESS, form) for form in forms}
+        found += [(file.name.removesuffix(".txt"), form) for form in sorted(forms)]
+    return found

@@ -11,10 +11,11 @@ Everything runs as built-in DataFrame functions.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.llm.licence_texts import LICENCES, NOTICES
+from tunelens.llm.licence_texts import LICENCES, NOTICES, long_licences
 
 #: Spellings folded into one, on lower-case text without punctuation.  They are
 #: replaced wherever they stand, which is harmless as both sides are treated alike.
@@ -29,6 +30,7 @@ EQUIVALENT = [
     ("ise", "ize"),
     ("our", "or"),
     ("dgement", "dgment"),
+    ("https", "http"),
 ]
 #: A line that only says who owns the text and since when.
 OWNER_LINE = r"(?m)^[^\S\n]*(copyright\b|\(c\)|©)[^\n]*$"
@@ -49,10 +51,10 @@ def _digest(canonical_text: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The library's licences: ``licence``, ``text`` and ``whole`` (false for notices)."""
-    rows = [(*pair, whole) for pairs, whole in ((LICENCES, True), (NOTICES, False)) for pair in pairs]
-    return spark.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(spdx).alias("licence"), F.lit(text).alias("text"), F.lit(whole).alias("whole"))
-        for spdx, text, whole in rows])))
+    whole = [*LICENCES, *long_licences()]
+    names, texts = zip(*whole, *NOTICES, strict=True)
+    return spark.createDataFrame(pa.table({
+        "licence": names, "text": texts, "whole": [i < len(whole) for i in range(len(names))]}))
 
 
 def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
