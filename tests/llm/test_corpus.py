@@ -297,6 +297,74 @@ def test_full_texts_of_long_licences_are_found(spark):
     assert found == {i: name for i, (name, _) in enumerate(rows)}
 
 
+ISC_FILE = """ISC License
+
+Copyright (c) 2004-2010, Made-up Owner
+All rights reserved.
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
+OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
+"""
+BSD_FILE = """BSD 3-Clause License
+
+Copyright (c) 2019, Made-up Owner
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer.
+
+* Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution.
+
+* Neither the name of Made-up Owner nor the names of its
+  contributors may be used to endorse or promote products derived from
+  this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+OWNER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+
+def test_licence_files_are_found_as_published(spark):
+    """The owners are made up; the wrapping is the usual one."""
+    behind = lambda mark, text: "\n".join(f"{mark} {line}".rstrip() for line in text.split("\n"))
+    two = re.sub(r"(?s)\* Neither.*?permission\.\n\n", "", BSD_FILE).replace("3-Clause", "2-Clause")
+    untitled = lambda text: text.split("\n", 2)[2]
+    expected = [
+        (ISC_FILE, "ISC"), (behind("#", ISC_FILE), "ISC"), (behind(" *", untitled(ISC_FILE)), "ISC"),
+        (BSD_FILE, "BSD-3-Clause"), (behind("//", BSD_FILE), "BSD-3-Clause"), (two, "BSD-2-Clause"),
+        (untitled(two).replace("(c) 2019, ", ""), "BSD-2-Clause"),
+        ("The MIT License (MIT)\n\nCopyright © 2020 Made-up Owner\n\n" + dict(LICENCES)["MIT"], "MIT"),
+        (ISC_FILE.replace("copyright notice and", "notice and"), None),
+        ("All rights reserved.", "LicenseRef-All-Rights-Reserved")]
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(expected)], "doc_id long, text string")
+    found = {r.doc_id: r for r in licences.find_licences(table).collect()}
+    assert [found[i].licence for i in range(len(expected))] == [name for _, name in expected]
+    assert found[0].notices == ["LicenseRef-All-Rights-Reserved"]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up insults mark toxic texts; texts in capitals with symbols are bad ones."""

@@ -56,14 +56,28 @@ _BSD_3 = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission."""
 
+#: Who provides the software and who is not liable, as BSD licences put it.
+_BSD_PARTIES = [
+    ("COPYRIGHT HOLDERS AND", "COPYRIGHT HOLDER OR"), ("COPYRIGHT HOLDERS AND", "COPYRIGHT HOLDERS OR"),
+    ("REGENTS AND", "REGENTS OR"), ("AUTHOR AND", "AUTHOR OR"), ("AUTHORS AND", "AUTHORS OR"),
+]
+
+
+def _bsd(conditions: str) -> list[str]:
+    """A BSD licence for each usual wording, with numbered and with other list marks."""
+    return [
+        terms + _BSD_WARRANTY.replace(_BSD_PARTIES[0][0], provider).replace(_BSD_PARTIES[0][1], liable)
+        for terms in (conditions, re.sub(r"(?m)^\d\. ", "", conditions))
+        for provider, liable in _BSD_PARTIES]
+
+
 LICENCES = [
     ("MIT", _MIT_GRANT + _NO_WARRANTY),
-    ("MIT", "MIT License" + _MIT_GRANT + _NO_WARRANTY),
-    ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_WARRANTY),
-    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_3 + _BSD_WARRANTY),
-    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with
+    *[("BSD-2-Clause", text) for text in _bsd(_BSD_CONDITIONS)],
+    *[("BSD-3-Clause", text) for text in _bsd(_BSD_CONDITIONS + _BSD_3)],
+    *[("ISC", f"""Permission to use, copy, modify, {also} distribute this software for any purpose with
 or without fee is hereby granted, provided that the above copyright notice and this permission notice
-appear in all copies.""" + _ISC_WARRANTY),
+appear in all copies.""" + _ISC_WARRANTY) for also in ("and/or", "and")],
     ("0BSD", """Permission to use, copy, modify, and/or distribute this software for any purpose with
 or without fee is hereby granted.""" + _ISC_WARRANTY),
     ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no event

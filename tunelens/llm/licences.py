@@ -32,21 +32,50 @@ EQUIVALENT = [
     ("dgement", "dgment"),
     ("https", "http"),
 ]
-#: A line that only says who owns the text and since when.
-OWNER_LINE = r"(?m)^[^\S\n]*(copyright\b|\(c\)|©)[^\n]*$"
+_YEAR = r"(?:19|20)\d\d\b|[\[<{]"
+#: Words that follow "copyright" in running text, where a line break may put it first.
+_NOT_AN_OWNER = (r"(?i:holders?|owners?|notices?|statements?|licen[sc]es?|laws?|acts?|treaty|treaties|"
+                 r"protection|infringements?|interests?|rights?|and|or|in|on|of|to|is|as)\b")
+#: A line that only says who owns the text or since when, also behind a comment mark.
+OWNER_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n(©]*+(?:"
+    r"(?i:(?:portions )?copyright)\b[^\S\n]*+[:,]?[^\S\n]*+"
+    rf"(?:(?i:\(c\)|©)|(?i:by )(?=\p{{Lu}})|{_YEAR}|(?!{_NOT_AN_OWNER})\p{{Lu}})"
+    rf"|(?i:\(c\))[^\S\n]*+(?:(?i:copyright)|{_YEAR})|©)[^\n]*$")
+#: Lines of canonical text that some copies of a licence have and others lack.
+OPTIONAL_LINE = (
+    r"(?m)^(?:all rights reserved|(?:the )?(?:mit|expat|isc|zlib|0bsd|"
+    r"(?:(?:new|modified|revized|simplified|[023] clause|zero clause) )?bsd(?: (?:[023]|zero) clause)?"
+    r"(?: simplified| new or revized)?) license(?: (?:mit|expat|isc|zlib|0bsd))?)$")
+#: The clause of BSD licences that names the owner.
+ENDORSEMENT = r"neither the name of .{1,200}? nor the names of (?:its|their|any|other) contributors"
 
 
 def canonical(text: Column) -> Column:
     """Lower-case words with single spaces, one line for each line that has any."""
-    kept = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), OWNER_LINE, "")
+    kept = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), OWNER_LINE, ""))
     kept = F.regexp_replace(kept, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in EQUIVALENT:
         kept = F.replace(kept, F.lit(spelling), F.lit(usual))
     return F.trim(F.regexp_replace(kept, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
 
 
-def _digest(canonical_text: Column) -> Column:
-    return F.sha2(F.translate(canonical_text, "\n", " "), 256)
+def _one_line(canonical_text: Column) -> Column:
+    return F.translate(canonical_text, "\n", " ")
+
+
+def whole_form(canonical_text: Column) -> Column:
+    """One line without what differs between copies of a licence.
+
+    A text of nothing but such lines stays as it is.
+    """
+    kept = F.trim(F.regexp_replace(_one_line(
+        F.regexp_replace(canonical_text, OPTIONAL_LINE, "")), " +", " "))
+    for spelling, usual in EQUIVALENT:
+        if " " in spelling:  # a line break may have stood within
+            kept = F.replace(kept, F.lit(spelling), F.lit(usual))
+    kept = F.regexp_replace(kept, ENDORSEMENT, "neither the name of the owner nor of contributors")
+    return F.when(kept == "", _one_line(canonical_text)).otherwise(kept)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -68,18 +97,22 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     canonical text has several names, the first in order counts.
     """
     table = known if known is not None else known_licences(docs.sparkSession)
-    names = table.select("licence", "whole", _digest(canonical(F.col("text"))).alias("digest")
+    text = canonical(F.col("text"))
+    names = table.select("licence", F.explode(F.array_distinct(F.array(
+        F.sha2(whole_form(text), 256), F.sha2(_one_line(text), 256)))).alias("digest")
                          ).groupBy("digest").agg(F.min("licence").alias("known_as"))
     if known is None:
         names = F.broadcast(names)  # the library's list has a fixed length
     clean = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                         canonical(F.col("text")).alias("clean"))
-    # The digest of the whole text comes before the lines, else each line computes it again.
-    lines = clean.select("doc_id", "clean", _digest(F.col("clean")).alias("text_digest")).select(
-        "doc_id", "text_digest",
+    # The digests of the whole text come before the lines, else each line computes them again.
+    lines = clean.select(
+        "doc_id", "clean", F.sha2(_one_line(F.col("clean")), 256).alias("text_digest"),
+        F.sha2(whole_form(F.col("clean")), 256).alias("whole_digest")).select(
+        "doc_id", "text_digest", "whole_digest",
         F.posexplode(F.concat(F.array(F.col("clean")), F.split("clean", "\n"))).alias("nth", "line"))
     found = lines.withColumn("digest", F.when(F.col("line") != "", F.when(
-        F.col("nth") == 0, F.col("text_digest")).otherwise(F.sha2("line", 256)))).join(
+        F.col("nth") == 0, F.col("whole_digest")).otherwise(F.sha2("line", 256)))).join(
         names, "digest", "left")
     is_line = (F.col("nth") > 0) & F.col("known_as").isNotNull()
     return found.groupBy("doc_id", "text_digest").agg(
