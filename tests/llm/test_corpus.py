@@ -236,6 +236,18 @@ def test_shards_are_even_and_keep_copies_together(spark, docs, none, rows):
     assert sharding.assign_shards(none).count() == 0
 
 
+@pytest.mark.parametrize("text, most_shards", [
+    ("CASE WHEN id % 3 = 0 THEN 'all' WHEN id % 3 = 1 THEN 'of three ' || id div 9 ELSE 'own ' || id END", 6),
+    ("CASE WHEN id % 20 > 0 THEN 'of fifty ' || id % 1900 ELSE 'own ' || id END", 1)])
+def test_common_copies_come_together(spark, text, most_shards):
+    table = spark.range(95_000).select(F.col("id").alias("doc_id"), F.rpad(F.expr(text), 24, ".").alias("text"))
+    found = sharding.assign_shards(table).join(table, "doc_id")
+    load = [r["size"] for r in found.groupBy("shard").agg(F.sum("size").alias("size")).collect()]
+    assert len(load) == 16 and max(load) < 1.03 * min(load)
+    apart = found.groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1").collect()
+    assert [r.n for r in apart] == [most_shards] * (most_shards > 1)
+
+
 def test_contamination_matches_brute_force(spark, docs, none, rows):
     texts = {r[0]: r[1] for r in rows}
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
