@@ -144,6 +144,17 @@ def test_near_duplicates_match_brute_force(docs, none, rows):
     assert simhash.near_duplicate_groups(none).count() == 0
 
 
+def test_rows_are_dropped_one_by_one_whatever_their_ids(spark):
+    a, b, c, d, e = made_up_texts(5, seed=8)
+    table = spark.createDataFrame(
+        [(1, a), (None, a), (None, b), (None, c), (None, c), (7, d), (7, d), (7, e)], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(table)
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b), (None, c), (7, d), (7, e)])
+    benchmark = spark.createDataFrame([("x", a), ("y", d)], "item_id string, text string")
+    clean = decontamination.drop_contaminated(table, benchmark)
+    assert Counter(map(tuple, clean.collect())) == Counter([(None, b), (None, c), (None, c), (7, e)])
+
+
 def test_near_pairs_are_complete_and_reported_once(spark):
     rng = random.Random(1)
     values = {0, 2 ** 64 - 1, 2 ** 63}

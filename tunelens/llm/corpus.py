@@ -31,6 +31,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame, name: str) -> DataFrame:
+    """``docs``, stored, with a ``_row`` number that tells rows apart even if all else is equal.
+
+    The numbers are stored with the rows, as reading the rows again may number them anew.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def kept_in_worker(name: str, make: Callable[[], object]) -> object:
     """A value made once per Python process and shared by its later tasks."""
     store = sys.modules.setdefault("_kept_in_worker", types.ModuleType("_kept_in_worker")).__dict__

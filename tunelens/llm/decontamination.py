@@ -16,6 +16,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelens.llm.corpus import with_row_keys
+
 #: What separates words once A-Z are lower-cased: ASCII other than digits and a-z.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Benchmark windows broadcast at a time; more are compared block by block.
@@ -111,6 +113,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that share no window with the benchmark, with all their columns."""
-    bad = contamination(docs, benchmark, window).where("contaminated").select("doc_id")
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["doc_id"]), "left_anti")
+    """The documents that share no window with the benchmark, with all their columns.
+
+    Each row is judged by its own text, also where ids are null or repeated.
+    """
+    rows = with_row_keys(docs, "decontamination_rows")
+    bad = contamination(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark, window).where(
+        "contaminated").select(F.col("doc_id").alias("_row"))
+    return rows.join(bad, "_row", "left_anti").select(docs.columns)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.llm.components import component_roots
-from tunelens.llm.corpus import stored
+from tunelens.llm.corpus import stored, with_row_keys
 
 AXES = 8
 AXIS_BITS = 64 // AXES
@@ -62,8 +62,9 @@ def bit_majority(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """Add ``fingerprint`` (bigint bits) of each whole text; keeps ``doc_id``.
+def fingerprints(docs: DataFrame, shingle_words: int = 4,
+                 keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Add ``fingerprint`` (bigint bits) of each whole text; keeps the numbers in ``keys``.
 
     Words are runs of anything but ASCII white space, A-Z lower-cased.  A text
     with fewer words than a shingle is one shingle; a null text or one without
@@ -77,7 +78,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
             found = []
             for at in range(0, batch.num_rows, 500):
                 hashes, sizes = [], []
-                for text in batch.column(1).slice(at, 500):
+                for text in batch.column(len(keys)).slice(at, 500):
                     words = (text.as_py() or "").encode().translate(_LOWER).split()
                     line = b" ".join(words)
                     ends = np.cumsum([len(w) + 1 for w in words]).tolist()
@@ -90,10 +91,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
                 found.append(bit_majority(np.array(hashes, dtype=np.uint64), np.array(sizes)))
             prints = np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints)], names=["doc_id", "fingerprint"])
+                [*batch.columns[:len(keys)], pa.array(prints)], names=[*keys, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        hashed, "doc_id bigint, fingerprint bigint")
+    return docs.select(*[F.col(k).cast("bigint").alias(k) for k in keys], "text").mapInArrow(
+        hashed, ", ".join(f"{name} bigint" for name in (*keys, "fingerprint")))
 
 
 def segment_counts(fingerprint: Column) -> Column:
@@ -147,6 +148,16 @@ def near_pairs(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     ).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
 
 
+def _first_of_groups(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Each ``fingerprint`` with the least ``first`` of all rows linked to it."""
+    values = prints.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    roots = component_roots(near_pairs(values.select("fingerprint"), max_bits))
+    linked = values.join(roots, values.fingerprint == roots.node, "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    names = linked.groupBy("root").agg(F.min("first").alias("group_first"))
+    return linked.join(names, "root").select("fingerprint", "group_first")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4,
                           max_bits: int = 4) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` and ``component_id``.
@@ -157,20 +168,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4,
     rows stay; a null ``doc_id`` never names a group that has another.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    values = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = component_roots(near_pairs(values.select("fingerprint"), max_bits))
-    linked = values.join(roots, values.fingerprint == roots.node, "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    names = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = linked.join(names, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = _first_of_groups(prints, F.col("doc_id"), max_bits)
+    return prints.join(named, "fingerprint").select(
+        "doc_id", "fingerprint", F.col("group_first").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The document that names each near-duplicate group, with all its columns.
+    """One document of each near-duplicate group, with all its columns.
 
-    A null ``doc_id`` stays only where its group has no other.
+    It is the one with the smallest ``doc_id``; a null ``doc_id`` stays only
+    where its group has no other.  Of rows that share that id, one stays.
     """
-    dropped = near_duplicate_groups(docs, shingle_words, max_bits).where(
-        ~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    rows = with_row_keys(docs, "near_duplicate_rows")
+    prints = stored(fingerprints(rows, shingle_words, ("_row", "doc_id")), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    dropped = prints.join(_first_of_groups(prints, order, max_bits), "fingerprint").where(
+        F.col("_row") != F.col("group_first")["_row"]).select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
