@@ -19,9 +19,11 @@ from tunelens.llm import (
     licences,
     mixing,
     quality,
+    repeats,
     sharding,
     simhash,
     toxicity,
+    whitening,
 )
 from tunelens.llm.corpus import documents
 from tunelens.llm.token_counts import token_counts
@@ -93,3 +95,21 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, that of its worst window."""
     return toxicity.toxicity(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur more than once."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return repeats.remove_repeats(documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, one row for each."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings")).select(
+        "vec_id", F.posexplode("whitened").alias("at", "whitened"), "n", "deviation", "explained",
+        "identity_error",
+    ).select("vec_id", (F.col("at") + 1).alias("component"), "n",
+             F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened",
+             F.get("explained", "at").alias("explained"), "identity_error")
