@@ -19,6 +19,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ CHECKPOINT_STEPS = 256
 #: Frequencies of a frame sum to 2**PRECISION, which also bounds its distinct ids.
 PRECISION = 18
 LOW = np.uint64(1 << 31)
+#: Ids below this are counted in an array; larger ones are sorted.
+MOST_COUNTED = 1 << 24
 
 FRAME_SCHEMA = (
     "part int, frame int, first_token long, n_tokens long, doc_ids array<bigint>, "
@@ -74,7 +77,7 @@ class PieceIds(dict):
             raise ValueError("the tokenizer must be byte-level and add no space")
         self.model = self.tokenizer.model
         self.limit = limit
-        self.marks = {m: self.encode(m) for m in ".,;:!?"}
+        self.marks: dict[str, bytes] = {}
         self.line_break = self.encode("\n")
 
     def encode(self, text: str) -> bytes:
@@ -82,14 +85,23 @@ class PieceIds(dict):
 
     def word(self, letters: str) -> bytes:
         """Ids of one word of letters, with or without a space before it."""
-        shown = letters.encode().decode("latin-1").translate(_BYTE_CHARS)
+        if letters.isascii():
+            shown = letters.replace(" ", "\u0120")
+        else:
+            shown = letters.encode().decode("latin-1").translate(_BYTE_CHARS)
         return array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
+        letters = piece.rstrip(punctuation)
         if piece.isalpha():
             ids = self.word(" " + piece)
-        elif piece[-1:] in self.marks and piece[:-1].isalpha():
-            return self[piece[:-1]] + self.marks[piece[-1]]
+        elif letters.isalpha():
+            marks = piece[len(letters):]
+            if marks not in self.marks:
+                self.marks[marks] = self.encode(marks)
+            ids = self[letters] + self.marks[marks]
+            if len(marks) > 1:  # rare enough not to keep
+                return ids
         elif piece[:1] == "\n":
             ids = self.line_break + self.word(piece[1:]) if piece[1:].isalpha() else self.encode(piece)
         else:
@@ -176,10 +188,16 @@ def _decode_stretches(states, positions, words, steps, freq, start, table):
 
 def encode_frame(ids: np.ndarray) -> dict[str, bytes]:
     """The coded columns of one frame of token ids."""
-    symbols, dense, counts = np.unique(ids, return_inverse=True, return_counts=True)
     if not len(ids):
         return dict.fromkeys(
             ("symbols", "frequencies", "words", "states", "positions", "block_crc32"), b"")
+    if ids.max() < MOST_COUNTED:
+        counts = np.bincount(ids)
+        symbols = np.flatnonzero(counts)
+        dense = (np.cumsum(counts > 0) - 1)[ids]
+        counts = counts[symbols]
+    else:
+        symbols, dense, counts = np.unique(ids, return_inverse=True, return_counts=True)
     freq = frequencies(counts)
     start = np.concatenate(([0], np.cumsum(freq)[:-1])).astype(np.uint64)
     size = BLOCK_STEPS * LANES

@@ -85,6 +85,10 @@ class TokenCounter:
             if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i))}
         if any(SPACE in p.lstrip(SPACE) for p in self.scores):
             raise ValueError("the vocabulary has entries that run over a word's end")
+        # Characters outside the vocabulary differ only in their number of bytes, so one of
+        # each length stands for all.
+        self.stand_ins = [next(chr(c) for c in range(first, last) if chr(c) not in self.scores)
+                          for first, last in ((0, 0x80), (0x80, 0x800), (0x800, 0xD800), (0x10000, 0x110000))]
         self.prefixes = {p[:i] for p in self.scores for i in range(1, len(p))}
         self.final: dict[tuple[str, ...], bool] = {}
         self.most_states = most_states
@@ -146,8 +150,7 @@ class TokenCounter:
         found = self.columns[codes]
         for code in np.unique(codes[found < 0]).tolist():
             char = chr(code)
-            # Characters outside the vocabulary differ only in their number of bytes.
-            name = char if char in self.scores else "\x00\x80ࠀ\U00010000"[len(char.encode()) - 1]
+            name = char if char in self.scores else self.stand_ins[len(char.encode()) - 1]
             if ord(name) not in self.symbols:
                 self.symbols[ord(name)] = len(self.names)
                 self.names.append(name)
