@@ -146,14 +146,18 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         F.count("*").alias("runs"), (F.min("extent") == F.max("extent")).alias("alike")
     ).where("runs > 1"), "repeats/buckets")
     open_ = stored(join_groups(anchors, shared, "core", "runs"), "repeats/open")
-    mixed = open_.where("not alike").withColumn("run", F.struct("core", "extent"))
+    mixed = open_.where("not alike").select(
+        "_row", "first", "last", "anchor", "runs", F.struct("core", "extent").alias("run"))
     kinds = stored(mixed.groupBy("run").agg(F.count("*").alias("copies"), F.min("_row").alias("holder")),
                    "repeats/runs")
-    refined = join_groups(mixed, kinds, "run", "copies")
+    refined = stored(join_groups(mixed, kinds, "run", "copies").select(
+        "_row", "first", "last", "anchor", "runs", F.col("run.core").alias("core"),
+        (F.col("copies") > 1).alias("again"), (F.col("holder") == F.col("_row")).alias("holds")),
+        "repeats/refined")
     whole = open_.where("alike").select("_row", "first", "last").unionByName(
-        refined.where("copies > 1").select("_row", "first", "last"))
+        refined.where("again").select("_row", "first", "last"))
     # One of several equal runs stands for all where others are compared with it.
-    ends = stored(refined.where("copies = 1 or holder = _row").groupBy("_row").agg(
+    ends = stored(refined.where("holds or not again").groupBy("_row").agg(
         F.collect_list(F.struct("core", "runs", "first", "last", "anchor")).alias("ends")), "repeats/ends")
     partial = (
         texts.select("_row", "text").join(ends, "_row")
