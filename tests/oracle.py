@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("track_listings", "feed_lines", "genre_thresholds")
+TABLES = ("track_listings", "track_plays", "feed_lines", "genre_thresholds")
 
 
 class Result:

@@ -152,3 +152,12 @@ def test_means_keep_infinite_and_very_large_values(spark):
     found = {r["g"]: r[1:] for r in df.groupBy("g").agg(
         mean_double("x"), rounded_mean("x", 2)).collect()}
     assert found == {"a": (float("inf"),) * 2, "b": (2e30, 2e30), "c": (1.005, 1.01), "d": (None, None)}
+
+
+def test_means_of_huge_values_do_not_fail(spark):
+    rows = [(g, v) for g, values in {"a": [1e16, 1e16], "b": [1e17, 3e17], "c": [9e19, 9e19], "d": [0.1, 0.3]}.items()
+            for v in values]
+    got = spark.createDataFrame(rows, "g string, v double").groupBy("g").agg(
+        mean_double("v").alias("mean"), rounded_mean("v", 2).alias("rounded")).collect()
+    assert {r.g: (r["mean"], r.rounded) for r in got} == {
+        "a": (1e16, 1e16), "b": (2e17, 2e17), "c": (9e19, 9e19), "d": (0.2, 0.2)}

@@ -125,3 +125,9 @@ def test_gbt_summary(spark, sf001):
     train = split_sides(regression.training(spark, sf001)).where("side = 'train'")
     sd = train.agg(F.stddev_samp("popularity")).collect()[0][0]
     assert row["train_rmse"] < sd
+
+
+def test_a_track_is_on_one_side_only(spark, sf001):
+    sides = split_sides(regression.training(spark, sf001))
+    mixed = sides.where("track_id != ''").groupBy("track_id").agg(F.count_distinct("side").alias("n")).where("n > 1")
+    assert mixed.isEmpty()

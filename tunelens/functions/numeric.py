@@ -27,19 +27,20 @@ def exact_value(c: str | Column) -> Column:
 
 
 def _means(c: str | Column, when: Column | None) -> tuple[Column, Column, Column]:
-    """Exact mean, plain double mean, and whether every value has an exact form."""
+    """Exact mean, plain double mean, and whether the exact one holds for all values."""
     plain, exact = clean_double(c), exact_value(c)
     if when is not None:
         plain, exact = F.when(when, plain), F.when(when, exact)
-    return F.avg(exact), F.avg(plain), F.count(exact) == F.count(plain)
+    mean = F.try_avg(exact)  # NULL if the sum or the mean has too many digits
+    return mean, F.avg(plain), mean.isNotNull() & (F.count(exact) == F.count(plain))
 
 
 def mean_double(c: str | Column, when: Column | None = None) -> Column:
     """Mean over non-NULL, non-NaN values (optionally of rows meeting ``when``).
 
     Summing exact decimals makes the mean independent of how rows are
-    partitioned.  A group with an infinite or very large value, which has no
-    exact form, gets the plain double mean of all its values.
+    partitioned.  A group whose values, sum or mean are too large for an exact
+    form, or infinite, gets the plain double mean of all its values.
     """
     exact, plain, fits = _means(c, when)
     return F.when(fits, exact.cast("double")).otherwise(plain)

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.schema import CATALOG_COLUMNS
@@ -113,6 +113,27 @@ def catalog_changes(listings: DataFrame, first: datetime.datetime,
                    .otherwise(F.lit("changed")).alias("change"))
 
 
+def catalog_history(listings: DataFrame) -> DataFrame:
+    """Every version of every track's kept row, with the time from and to which it was valid.
+
+    The kept row is the running minimum of the keep rule in order of arrival.
+    Only listings that beat all earlier ones of their day reach the step that
+    compares days, so the many listings without an id, which count as one
+    track, are mostly dealt with in parallel.
+    """
+    rows = listings.groupBy("track_id", "received_at").agg(F.min(F.struct(*_order_fields(KEEP_ORDER))).alias("_kept"))
+    day = F.to_date("received_at")
+    for keys in (["track_id", day], ["track_id"]):
+        until = Window.partitionBy(*keys).orderBy("received_at").rowsBetween(Window.unboundedPreceding, 0)
+        before = Window.partitionBy(*keys).orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+        rows = rows.withColumns({"_now": F.min("_kept").over(until), "_old": F.min("_kept").over(before)}).where(
+            ~F.col("_now").eqNullSafe(F.col("_old"))).drop("_now", "_old")
+    following = F.lead("received_at").over(Window.partitionBy("track_id").orderBy("received_at"))
+    dated = rows.withColumn("valid_to", following)
+    return _unpack(dated, CATALOG_COLUMNS, F.col("received_at").alias("valid_from"), F.col("valid_to")).select(
+        *CATALOG_COLUMNS, "valid_from", "valid_to")
+
+
 def merged_rows(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Tracks whose kept row changes when ``arrivals`` join the ``stored`` rows.
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tunelens.ml.training import label_summary as label_stats
 from tunelens.ml.training import training_table
-from tunelens.operators import cohorts, dedup, quality
+from tunelens.operators import cohorts, dedup, quality, score_history
 from tunelens.operators.dedup import CATALOG_DEDUP_SQL, unique_catalog
 from tunelens.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
 from tunelens.sources import feed
@@ -205,3 +205,17 @@ def catalog_changes(spark: SparkSession, tables_dir: str,
                         2026, 7, 1, tzinfo=datetime.timezone.utc)) -> DataFrame:
     """What copies of the unique catalog as of ``first`` need to match it as of ``second``."""
     return dedup.catalog_changes(_listings(spark, tables_dir), first, second)
+
+
+def catalog_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every version of the unique catalog's rows, so that reports can be rerun for any date."""
+    path = output_dir(spark, "catalog_history", out_dir)
+    write_table(dedup.catalog_history(_listings(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+def threshold_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a summary of scores per genre and month, and follow the thresholds of three months with them."""
+    path = output_dir(spark, "monthly_scores", out_dir)
+    write_table(score_history.monthly_scores(_listings(spark, tables_dir)), path)
+    return score_history.thresholds_over_time(spark.read.parquet(path))

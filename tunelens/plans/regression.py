@@ -16,9 +16,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.ml import encoding, metrics, models
+from tunelens.ml import crossfit, encoding, metrics, models
 from tunelens.ml.split import side_sizes, split_sides
-from tunelens.ml.training import label_summary, training_table
+from tunelens.ml.training import TARGET_GENRES, label_summary, training_table
+from tunelens.operators.dedup import unique_catalog
 from tunelens.sources.tables import (
     LISTINGS, THRESHOLDS, output_dir, read_table, shared_dir, write_table,
 )
@@ -174,3 +175,10 @@ def popularity_model_by_genre(spark: SparkSession, tables_dir: str, out_dir: str
         result = result.withColumns({c: F.lit(None).cast("double") for c in ("rmse", "mae", "r2")})
     write_table(result, f"{root}/metrics")
     return spark.read.parquet(f"{root}/metrics")
+
+
+def undervalued_tracks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pop and Rap tracks with the popularity that models fitted on other tracks expect."""
+    path = output_dir(spark, "undervalued_tracks", out_dir)
+    write_table(unique_catalog(read_table(spark, tables_dir, LISTINGS), genres=TARGET_GENRES), f"{path}/tracks")
+    return crossfit.undervalued_tracks(spark.read.parquet(f"{path}/tracks"))
