@@ -12,6 +12,7 @@ from tunelens.ml.crossfit import undervalued_tracks
 from tunelens.operators import neighbors
 from tunelens.operators.dedup import unique_catalog
 from tunelens.operators.intervals import hit_contrast_intervals
+from tunelens.operators.sound_groups import sound_groups
 from tunelens.schema import AUDIO_FEATURES, CATALOG_SCHEMA, PROFILE_FEATURES
 
 POINT = "track_id string, danceability double, energy double, loudness double, tempo double, duration_ms int"
@@ -107,3 +108,27 @@ def test_interval_of_equal_values_is_a_point(spark):
     got = {r.feature: r for r in hit_contrast_intervals(tracks).collect()}
     assert (got["tempo"].difference, got["tempo"].lower, got["tempo"].upper) == (0, 0, 0)
     assert "valence" not in got
+
+
+def test_made_up_sounds_are_told_apart(spark):
+    rng = random.Random(5)
+    kinds = [[rng.random() * 10 for _ in AUDIO_FEATURES] for _ in range(8)]
+    rows = [(f"t{i:03}", *(v + rng.random() * 0.1 for v in kinds[i % 8])) for i in range(400)]
+    odd = [(None, *kinds[0]), ("nan", float("nan"), *kinds[0][1:]), ("no", None, *kinds[0][1:])]
+    schema = "track_id string, " + ", ".join(f"{f} double" for f in AUDIO_FEATURES)
+    tracks, profiles = sound_groups(spark.createDataFrame(rows + odd, schema))
+    found = {r.track_id: r.group_id for r in tracks.collect()}
+    assert len(found) == 400 and {(int(t[1:]) % 8, g) for t, g in found.items()} == {
+        (i, found[f"t{i:03}"]) for i in range(8)} and set(found.values()) == set(range(1, 9))
+    assert [r.tracks for r in profiles.collect()] == [50] * 8
+    again, _ = sound_groups(spark.createDataFrame(rows[::-1], schema).repartition(5))
+    assert {r.track_id: r.group_id for r in again.collect()} == found
+
+
+@pytest.mark.parametrize("values", [[], [1.0], [1.0, 1.0], [1.0, 2.0, 2.0]])
+def test_few_sounds_make_few_groups(spark, values):
+    schema = "track_id string, " + ", ".join(f"{f} double" for f in AUDIO_FEATURES)
+    rows = [(f"t{i}", *[v] * len(AUDIO_FEATURES)) for i, v in enumerate(values)]
+    tracks, _ = sound_groups(spark.createDataFrame(rows, schema))
+    found = tracks.collect()
+    assert len(found) == len(values) and {r.group_id for r in found} == set(range(1, len(set(values)) + 1))

@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 from tunelens.ml.training import label_summary as label_stats
 from tunelens.ml.training import training_table
 from tunelens.operators import cohorts, dedup, quality, score_history
+from tunelens.operators import sound_groups as groups
 from tunelens.operators.dedup import CATALOG_DEDUP_SQL, unique_catalog
-from tunelens.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
+from tunelens.schema import AUDIO_FEATURES, CATALOG_COLUMNS, CATALOG_SCHEMA
 from tunelens.sources import feed
 from tunelens.sources.csv_files import read_catalog_csv, write_catalog_csv
 from tunelens.sources.tables import (
@@ -219,3 +220,12 @@ def threshold_history(spark: SparkSession, tables_dir: str, out_dir: str | None
     path = output_dir(spark, "monthly_scores", out_dir)
     write_table(score_history.monthly_scores(_listings(spark, tables_dir)), path)
     return score_history.thresholds_over_time(spark.read.parquet(path))
+
+
+def sound_groups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store eight groups of tracks by their sound, and each group's profile."""
+    path = output_dir(spark, "sound_groups", out_dir)
+    tracks, profiles = groups.sound_groups(unique_catalog(_listings(spark, tables_dir), AUDIO_FEATURES))
+    write_table(tracks, f"{path}/tracks")
+    write_table(profiles, f"{path}/profiles")
+    return spark.read.parquet(f"{path}/tracks")
