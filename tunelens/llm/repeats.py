@@ -145,7 +145,10 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     shared = stored(anchors.groupBy("core").agg(
         F.count("*").alias("runs"), (F.min("extent") == F.max("extent")).alias("alike")
     ).where("runs > 1"), "repeats/buckets")
-    open_ = stored(join_groups(anchors, shared, "core", "runs"), "repeats/open")
+    # Where all runs of a bucket are alike, nothing more needs to be known of them.
+    detail = [F.when(~F.col("alike"), F.col(c)).alias(c) for c in ("anchor", "runs", "core", "extent")]
+    open_ = stored(join_groups(anchors, shared, "core", "runs").select("_row", "first", "last", "alike", *detail),
+                   "repeats/open")
     mixed = open_.where("not alike").select(
         "_row", "first", "last", "anchor", "runs", F.struct("core", "extent").alias("run"))
     kinds = stored(mixed.groupBy("run").agg(F.count("*").alias("copies"), F.min("_row").alias("holder")),
