@@ -140,7 +140,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     ``texts`` holds ``_row``, a different number on each row, and ``text``.
     """
-    anchors = stored(texts.where(F.octet_length("text") >= length).select("_row", "text").mapInArrow(
+    long = texts.where(F.octet_length("text") >= length).select("_row", "text")
+    anchors = stored(long.mapInArrow(
         _anchors(length), "_row long, first int, last int, anchor int, core long, extent long"), "repeats/anchors")
     shared = stored(anchors.groupBy("core").agg(
         F.count("*").alias("runs"), (F.min("extent") == F.max("extent")).alias("alike")
@@ -163,7 +164,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     ends = stored(refined.where("holds or not again").groupBy("_row").agg(
         F.collect_list(F.struct("core", "runs", "first", "last", "anchor")).alias("ends")), "repeats/ends")
     partial = (
-        texts.select("_row", "text").join(ends, "_row")
+        long.join(ends, "_row")
         .mapInArrow(_neighbourhoods(length), "core long, part int, _row long, first int, bytes binary")
         .repartition("core", "part").sortWithinPartitions("core", "part")
         .mapInArrow(_compare(length), "_row long, start int, end int")
