@@ -11,7 +11,7 @@ from tunelens.operators.momentum import BREAKOUT_TRACKS_SQL, breakout_tracks
 from tunelens.operators.names import artist_name_variants
 from tunelens.operators.score_history import THRESHOLD_HISTORY_SQL
 from tunelens.plans import catalog
-from tunelens.plans.analyses import breakout_tracks as breakout_job
+from tunelens.plans.tracks import breakout_tracks as breakout_job
 
 UTC = datetime.timezone.utc
 

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelens.operators import cohorts, intervals, momentum, neighbors, segments, similarity
+from tunelens.operators import cohorts, intervals, momentum, segments, similarity
 from tunelens.operators.dedup import unique_catalog
-from tunelens.schema import AUDIO_FEATURES, CATALOG_COLUMNS, DEFAULT_CUTS, PROFILE_FEATURES
+from tunelens.schema import AUDIO_FEATURES, CATALOG_COLUMNS, DEFAULT_CUTS
 from tunelens.sources.tables import LISTINGS, PLAYS, THRESHOLDS, read_table
 
 SCORE = ["genre", "popularity"]
@@ -148,13 +148,5 @@ def artist_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     read_table(spark, tables_dir, PLAYS))
 
 
-def breakout_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return momentum.breakout_tracks(read_table(spark, tables_dir, PLAYS))
-
-
-def similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighbors.similar_tracks(unique(spark, tables_dir, PROFILE_FEATURES))
-
-
 def hit_contrast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.hit_contrast_intervals(unique(spark, tables_dir, FEATURES, PAIR))
