@@ -152,6 +152,46 @@ def test_quotes_count_only_where_a_field_begins(spark):
             assert got == want, name
 
 
+def _cut_after_unclosed(text: str) -> tuple[str, str]:
+    """The text up to the end of the line whose quote never closes, and the lines after it."""
+    state, opened = "start", 0
+    for i, ch in enumerate(text):
+        if state == "inside":
+            state = "quote" if ch == '"' else "inside"
+        elif state == "quote" and ch == '"':
+            state = "inside"
+        elif state == "start" and ch == '"':
+            state, opened = "inside", i
+        else:
+            state = "start" if ch in ",\n" else "text"
+    end = text.find("\n", opened)
+    return (text, "") if state != "inside" or end < 0 else (text[:end], text[end + 1:])
+
+
+@pytest.mark.parametrize("size", [3, 1 << 16])
+def test_quote_that_never_closes_costs_one_record(spark, size):
+    """Made-up files that end within quotes: the lines after the open quote are read as usual."""
+    rng = random.Random(5)
+    plain = ["a,b", 'x,""', '"""",y', "", 'mid"" dle,1', '"" ,2', "c", '7"",3']
+    quoted = ['"p, q",1', '"two\nlines",2', 'say "hi",3', *plain]
+    opening = ['1,"never', '"never, ever', '"closed\nhere","but not here', '"",  "odd"" end,"']
+    files = {"header": 'h1,"h2\na,b\n\nc,d', "last": 'h\na\n"b'}
+    for n in range(16):
+        files[f"f{n}"] = "\n".join(["h1,h2", *rng.choices(quoted, k=rng.randrange(12)), rng.choice(opening),
+                                   *rng.choices(plain, k=rng.randrange(12))])
+    lines = spark.createDataFrame(
+        [(f, i, line) for f, text in files.items() for i, line in enumerate(text.split("\n"), 1)],
+        "feed_file string, line_no long, line string")
+    rows = feed.assemble_records(lines, chunk_lines=size).select(
+        "feed_file", "record_no",
+        F.transform(feed.split_fields(F.col("text")), feed.unquote).alias("fields")).collect()
+    for name, text in files.items():
+        want = [r for part in _cut_after_unclosed(text)
+                for r in csv.reader(io.StringIO(part, newline="")) if r][1:]
+        got = sorted((r.record_no, r.fields) for r in rows if r.feed_file == name)
+        assert got == list(enumerate(want, 1)), name
+
+
 def test_repeated_header_does_not_decide_the_types(spark):
     text = ["name,score,size", "a,1.5,3", "name,score,size", "b,2,4"]
     other = ["size,name,score", "5,c,3"]

@@ -22,6 +22,11 @@ scan composes these functions:
 3. The summaries are joined back to their lines, which fixes each line's
    record and each record's number within its file.
 
+A quote that never closes would swallow the rest of its file.  Its record ends
+with the line it opens on instead, and the lines after it are read as usual.
+None of them can open another: up to the end of the file their quotes come in
+pairs, which close what they open.
+
 Only records that open a quoted line break gather their lines (a record
 whose first line ends outside quotes ends there); fields are split with
 built-in string functions: a comma split, with quoted pieces merged back by
@@ -91,6 +96,7 @@ def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
     ``record_no`` its 1-based position among the file's data records and
     ``text`` its lines joined by ``\\n``.  Blank records are dropped.  Without
     ``returns_end_lines`` a ``\\r`` before a line break within quotes is data.
+    A record whose last quote never closes ends with the line that opens it.
     """
     bare = F.regexp_replace("line", "\r$", "")
     base = lines.select(
@@ -102,18 +108,23 @@ def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
         "_end0": F.concat(F.lit(","), "text").rlike(_OPENS).cast("int"),
         "_end1": F.col("text").rlike(_STAYS).cast("int"),
         "_data": F.col("_filled") & (F.col("line_no") > 1),
+        "_pairs": (F.instr("text", _QUOTE) == 0) | F.col("text").rlike(_NO_END),
     })
     in_chunk = Window.partitionBy("feed_file", "_chunk").orderBy("line_no")
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = _with_state(base, ["feed_file", "_chunk"], "line_no")
+    scanned = _with_state(base, ["feed_file", "_chunk"], "line_no").withColumn(
+        "_seen", F.count(F.when(F.col("_data"), F.lit(1))).over(upto))
     # For each state e the chunk might start in: does this line start a
-    # record, the latest start so far, and the data records so far.
+    # record, the latest start so far, the data records so far, and does it
+    # open the quote that it ends in.
     for e in (0, 1):
         start = F.col(f"_from{e}") == 0
         scanned = scanned.withColumns({
             f"_start{e}": start,
             f"_rs{e}": F.max(F.when(start, F.col("line_no"))).over(upto),
             f"_rc{e}": F.count(F.when(start & F.col("_data"), F.lit(1))).over(upto),
+            f"_opens{e}": F.when(start, F.col("_end0") == 1).otherwise(
+                (F.col("_end1") == 1) & ~F.col("_pairs")),
         })
     chunks = scanned.groupBy("feed_file", "_chunk").agg(
         *[F.max_by(F.when(F.col(f"_start{e}"), F.col("_end0")).otherwise(F.col("_end1")), "line_no")
@@ -121,26 +132,42 @@ def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
         *[F.max(F.when(F.col(f"_start{e}"), F.col("line_no"))).alias(f"_ls{e}") for e in (0, 1)],
         *[F.count(F.when(F.col(f"_start{e}") & F.col("_data"), F.lit(1))).alias(f"_n{e}")
           for e in (0, 1)],
+        *[F.max(F.when(F.col(f"_opens{e}"), F.struct("line_no", "_seen"))).alias(f"_open{e}")
+          for e in (0, 1)],
+        F.max("_seen").alias("_seen"),
     )
     by_file = Window.partitionBy("feed_file").orderBy("_chunk")
     before = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     chunks = _with_state(chunks, ["feed_file"], "_chunk").withColumn("_e", F.col("_from0"))
     chunks = chunks.withColumns({
         "_ls": F.when(F.col("_e") == 0, F.col("_ls0")).otherwise(F.col("_ls1")),
         "_n": F.when(F.col("_e") == 0, F.col("_n0")).otherwise(F.col("_n1")),
+        "_end": F.when(F.col("_e") == 0, F.col("_end0")).otherwise(F.col("_end1")),
+        "_open": F.when(F.col("_e") == 0, F.col("_open0")).otherwise(F.col("_open1")),
+        "_seen_before": F.coalesce(F.sum("_seen").over(before), F.lit(0)),
     })
+    opened = F.when(F.col("_open").isNotNull(), F.struct(
+        F.col("_open.line_no").alias("line"),
+        (F.col("_open._seen") + F.col("_seen_before")).alias("seen")))
     chunks = chunks.select(
-        "feed_file", "_chunk", "_e",
+        "feed_file", "_chunk", "_e", "_seen_before",
         F.max("_ls").over(before).alias("_prev_start"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rec_before"),
+        F.sum("_n").over(whole_file).alias("_rec_all"),
+        # The quote that is still open where the file ends.
+        F.when(F.last("_end").over(whole_file) == 1, F.max(opened).over(whole_file)).alias("_unclosed"),
     )
     even = F.col("_e") == 0
+    freed = F.coalesce(F.col("line_no") > F.col("_unclosed.line"), F.lit(False))
     placed = scanned.join(chunks, ["feed_file", "_chunk"], "inner").select(
         "feed_file", "line_no", "text", "_data", "_end0",
-        F.when(even, F.col("_start0")).otherwise(F.col("_start1")).alias("_is_start"),
-        F.coalesce(F.when(even, F.col("_rs0")).otherwise(F.col("_rs1")),
-                   F.col("_prev_start")).alias("record_start"),
-        (F.col("_rec_before") + F.when(even, F.col("_rc0")).otherwise(F.col("_rc1")))
+        (freed | F.when(even, F.col("_start0")).otherwise(F.col("_start1"))).alias("_is_start"),
+        F.when(freed, F.col("line_no")).otherwise(F.coalesce(
+            F.when(even, F.col("_rs0")).otherwise(F.col("_rs1")), F.col("_prev_start")))
+        .alias("record_start"),
+        F.when(freed, F.col("_rec_all") + F.col("_seen_before") + F.col("_seen") - F.col("_unclosed.seen"))
+        .otherwise(F.col("_rec_before") + F.when(even, F.col("_rc0")).otherwise(F.col("_rc1")))
         .alias("_ordinal"),
     )
     # A record whose first line ends outside quotes ends on that line; only
