@@ -23,7 +23,7 @@ FOLDS = 10
 RIDGE = 5.0
 
 
-def _inputs(encoded: DataFrame) -> DataFrame:
+def bounded_inputs(encoded: DataFrame) -> DataFrame:
     """Add ``_x``: a constant, the scaled features, and bounded squares of the numeric ones.
 
     A feature can pull a popularity both ways from its middle, hence the
@@ -70,7 +70,7 @@ def undervalued_tracks(u: DataFrame, genres: Sequence[str] = TARGET_GENRES, fold
     if rows.isEmpty():
         return rows.select("track_id", "genre", "track_name", "artist_name", "popularity",
                            F.lit(0.0).alias("prediction"), F.lit(0.0).alias("gap"))
-    encoded = _inputs(fit_encoding(rows).transform(rows)).withColumn(
+    encoded = bounded_inputs(fit_encoding(rows).transform(rows)).withColumn(
         "_fold", F.pmod(F.xxhash64("track_id"), F.lit(folds)).cast("int"))
     models = F.array(*[F.array(*[F.lit(c) for c in m]) for m in _coefficients(encoded, folds)])
     promised = F.aggregate(F.zip_with("_x", F.get(models, F.col("_fold")), lambda x, c: x * c),

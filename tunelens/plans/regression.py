@@ -16,12 +16,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.ml import crossfit, encoding, metrics, models
+from tunelens.ml import crossfit, encoding, metrics, models, scoring
 from tunelens.ml.split import side_sizes, split_sides
 from tunelens.ml.training import TARGET_GENRES, label_summary, training_table
 from tunelens.operators.dedup import unique_catalog
+from tunelens.sources.feed import load_sound_feed
 from tunelens.sources.tables import (
-    LISTINGS, THRESHOLDS, output_dir, read_table, shared_dir, write_table,
+    FEED_LINES, LISTINGS, THRESHOLDS, output_dir, read_table, shared_dir, write_table,
 )
 
 
@@ -182,3 +183,15 @@ def undervalued_tracks(spark: SparkSession, tables_dir: str, out_dir: str | None
     path = output_dir(spark, "undervalued_tracks", out_dir)
     write_table(unique_catalog(read_table(spark, tables_dir, LISTINGS), genres=TARGET_GENRES), f"{path}/tracks")
     return crossfit.undervalued_tracks(spark.read.parquet(f"{path}/tracks"))
+
+
+def new_track_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a popularity model of the catalog and score the delivered Pop and Rap tracks with it."""
+    root = output_dir(spark, "new_track_scoring", out_dir)
+    scoring.store_popularity_model(training(spark, tables_dir), f"{root}/model")
+    delivered = load_sound_feed(read_table(spark, tables_dir, FEED_LINES)).where(
+        F.col("genre").isin(list(TARGET_GENRES)))
+    write_table(scoring.with_predictions(delivered, f"{root}/model").select(
+        "feed_file", "genre", "artist_name", "track_name", "track_id", "popularity", "prediction"),
+        f"{root}/tracks")
+    return spark.read.parquet(f"{root}/tracks")
