@@ -202,3 +202,14 @@ def test_repeated_header_does_not_decide_the_types(spark):
     assert [t for _, t in found.dtypes] == ["string", "double", "int"]
     assert sorted(map(tuple, found.collect())) == [
         ("a", 1.5, 3), ("b", 2.0, 4), ("c", 3.0, 5), ("name", None, None)]
+
+
+def test_columns_of_later_files_are_kept(spark):
+    text = {"f1": ["name,size", "a,3"], "f2": ["label,Size,,name", "x,4,?,b", "y,5"]}
+    lines = spark.createDataFrame(
+        [(f, i, line) for f, ls in text.items() for i, line in enumerate(ls, 1)],
+        "feed_file string, line_no long, line string")
+    found = feed.load_feed_inferred(lines)
+    assert found.dtypes == [("name", "string"), ("size", "int"), ("label", "string"), ("_c2", "string")]
+    assert set(map(tuple, found.collect())) == {
+        ("a", 3, None, None), ("b", 4, "x", "?"), (None, 5, "y", None)}

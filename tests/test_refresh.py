@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tunelens.operators.dedup import unique_catalog
@@ -26,6 +28,21 @@ def test_refresh_counts_tracks_before_and_after(spark, odd, scratch_dir):
         assert r["avg_popularity_after"] == after.get(r["genre"])
 
 
+def test_refreshed_listings_serve_the_next_jobs(spark, odd, scratch_dir):
+    held = spark.read.parquet(f"{odd}/track_listings.parquet")
+    arrival = dt.datetime(2027, 1, 1, 12, tzinfo=dt.timezone.utc)
+    catalog.catalog_refresh(spark, odd, scratch_dir, arrival)
+    stored = spark.read.parquet(f"{scratch_dir}/catalog_refresh/run-*/listings")
+    assert stored.dtypes == held.dtypes
+    new = stored.where(F.col("received_at") == F.lit(arrival))
+    assert new.count() == stored.count() - held.count() > 0
+    assert new.where(F.date_format("listed_at", "yyyy-MM-dd HH:mm") != F.concat(
+        F.regexp_extract("feed_file", "[0-9]+-[0-9]+-[0-9]+", 0), F.lit(" 00:00"))).isEmpty()
+    # Without what arrived later, the catalog is the one held before.
+    before = unique_catalog(stored.where(F.col("received_at") < F.lit(arrival)))
+    assert before.exceptAll(unique_catalog(held)).isEmpty() and before.count() == unique_catalog(held).count()
+
+
 def test_models_by_genre(spark, scratch_dir):
     # Made-up tracks: popularity follows energy in Pop; Ska has one row, Dub none.
     rows = spark.range(400).select(

@@ -13,7 +13,7 @@ from tunelens.ml.training import training_table
 from tunelens.operators import cohorts, dedup, quality, score_history
 from tunelens.operators import sound_groups as groups
 from tunelens.operators.dedup import CATALOG_DEDUP_SQL, unique_catalog
-from tunelens.schema import AUDIO_FEATURES, CATALOG_COLUMNS, CATALOG_SCHEMA
+from tunelens.schema import AUDIO_FEATURES, CATALOG_COLUMNS, CATALOG_SCHEMA, LISTING_METADATA
 from tunelens.sources import feed
 from tunelens.sources.csv_files import read_catalog_csv, write_catalog_csv
 from tunelens.sources.tables import (
@@ -125,17 +125,29 @@ def import_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -
     return spark.read.parquet(path)
 
 
-def catalog_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def _delivered(lines: DataFrame, received_at: datetime.datetime | None) -> DataFrame:
+    """The sound records of feed files as listings, dated by the day in each file's path."""
+    day = F.nullif(F.regexp_extract("feed_file", r"(\d{4}-\d{2}-\d{2})", 1), F.lit(""))
+    return feed.load_sound_feed(lines).withColumns({
+        "listed_at": F.try_to_timestamp(F.concat(day, F.lit("T00:00:00Z"))),
+        "received_at": F.current_timestamp() if received_at is None else F.lit(received_at)})
+
+
+def catalog_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    received_at: datetime.datetime | None = None) -> DataFrame:
     """Add a delivery's feed files to the listings held so far; report the change per genre.
 
     Stores the damaged records with their reason, the merged listings and the
-    refreshed unique catalog.
+    refreshed unique catalog.  The stored listings keep their file, snapshot and
+    arrival times, so they serve as the listings held for the next delivery and
+    for the catalog of a past date.  ``received_at`` is the delivery's arrival,
+    by default now.
     """
     root = output_dir(spark, "catalog_refresh", out_dir)
     held, lines = _listings(spark, tables_dir), read_table(spark, tables_dir, FEED_LINES)
     write_table(feed.quarantine_feed(lines), f"{root}/quarantine")
-    write_table(held.select(*CATALOG_COLUMNS).unionByName(
-        feed.load_sound_feed(lines).select(*CATALOG_COLUMNS)), f"{root}/listings")
+    write_table(held.select(*CATALOG_COLUMNS, *LISTING_METADATA).unionByName(
+        _delivered(lines, received_at)), f"{root}/listings")
     write_table(unique_catalog(spark.read.parquet(f"{root}/listings")), f"{root}/catalog")
     return quality.genre_changes(unique_catalog(held, ["genre", "popularity"]),
                                  spark.read.parquet(f"{root}/catalog"))

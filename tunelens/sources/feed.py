@@ -371,26 +371,31 @@ def _headers(lines: DataFrame) -> DataFrame:
 def load_feed_inferred(lines: DataFrame) -> DataFrame:
     """Parse physical lines with default CSV options and infer each column's type.
 
-    Column names come from the first file's header line; every file's fields
-    are found by its own header.  A column becomes ``int`` when every non-NULL
+    The columns are those of all header lines, in the order of their first
+    appearance, whatever their case; every file's fields are found by its own
+    header, and a column that it lacks is NULL.  A column becomes ``int`` when every non-NULL
     value is an integer in range, else ``bigint``, else ``double``, else
     ``boolean``, else stays ``string``; the check is one distributed aggregate
     over all values.  A header line repeated inside a file has no part in the
     check; as a row it keeps only its text columns.
     """
-    headers = _headers(lines)
-    first = headers.orderBy("feed_file").first()
-    names = [n.strip() or f"_c{i}" for i, n in enumerate(first["_header"].split(","))
-             ] if first else list(CATALOG_COLUMNS)
-    ddl = ", ".join(f"_{i} string" for i in range(len(names)))
+    headers = _headers(lines).withColumn("_names", F.transform(
+        F.split("_header", ","), lambda n, i: F.coalesce(
+            F.nullif(F.trim(n), F.lit("")), F.concat(F.lit("_c"), i.cast("string")))))
+    columns = headers.select("feed_file", F.posexplode("_names").alias("_at", "_name")).groupBy(
+        F.lower("_name")).agg(F.min(F.struct("feed_file", "_at", "_name")).alias("_first"),
+                              F.max("_at").alias("_last")).orderBy("_first").collect()
+    names = [c["_first"]["_name"] for c in columns] or list(CATALOG_COLUMNS)
+    width = max((c["_last"] + 1 for c in columns), default=len(names))
+    ddl = ", ".join(f"_{i} string" for i in range(width))
     parsed = physical_records(lines).join(headers, "feed_file", "left").select(
         (F.col("text") == F.col("_header")).alias("_repeat"),
-        F.transform(F.split("_header", ","), lambda n: F.trim(n)).alias("_names"),
+        F.transform("_names", F.lower).alias("_names"),
         F.from_csv("text", ddl, {"mode": "PERMISSIVE"}).alias("_r"))
-    fields = F.array(*[F.col(f"_r._{i}") for i in range(len(names))])
+    fields = F.array(*[F.col(f"_r._{i}") for i in range(width)])
     raw = parsed.select("_repeat", *[
-        F.get(fields, F.coalesce(F.nullif(F.array_position("_names", n), F.lit(0)) - 1, F.lit(i))
-              .cast("int")).alias(n) for i, n in enumerate(names)])
+        F.get(fields, F.coalesce(F.array_position("_names", F.lower(F.lit(n))) - 1, F.lit(i)).cast("int"))
+        .alias(n) for i, n in enumerate(names)])
     kinds = ("int", "bigint", "double", "boolean")
     checks = []
     for i, n in enumerate(names):
