@@ -434,3 +434,24 @@ def test_network_gradient_matches_differences():
         network.p[name][at] = kept - 1e-4
         assert (above - loss()) / 2e-4 == pytest.approx(slope[at], rel=1e-3, abs=1e-5)
         network.p[name][at] = kept
+
+
+def test_sampling_order_spreads_documents_of_any_weight(spark):
+    draws = spark.range(20_000).select(((F.col("id") + 0.5) / 20_000).alias("u"))
+    for weight in (0.1, 0.3, 1.0):
+        order = mixing.sampling_order(F.col("u"), F.lit(weight))
+        slices = draws.groupBy(F.floor(order * 1024)).count().agg(F.max("count")).first()[0]
+        assert slices < 0.02 * 20_000
+        kept = draws.orderBy(order).limit(5).collect()
+        assert [r.u for r in kept] == [r.u for r in draws.orderBy(F.desc("u")).limit(5).collect()]
+
+
+def test_mix_of_mostly_empty_texts(spark):
+    # Made-up documents: nine in ten have no text.
+    docs = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("source"),
+        F.when(F.col("id") % 10 == 0, F.repeat(F.lit("word "), 4)).when(F.col("id") % 2 == 0, "").alias("text"))
+    found = mixing.mix(docs)
+    assert found.count() == 3000 and found.where("size = 0 AND taken > 0").isEmpty()
+    for r in found.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect():
+        assert abs(r.taken - r.target) <= 4

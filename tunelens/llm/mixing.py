@@ -17,13 +17,25 @@ from tunelens.llm.corpus import running_total, stored, unit_hash, word_count
 #: Weights of the sources in code-point order (null last), repeating.
 SOURCE_WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
+#: The least quality weight.
+LEAST_WEIGHT = 0.1
 
 
 def letter_share(text: Column) -> Column:
     """Quality weight from 0.1 to 1: the share of letters among the characters."""
     whole = F.coalesce(text, F.lit(""))
     letters = F.length(F.regexp_replace(whole, r"[^\p{L}\x20]+", ""))
-    return F.greatest(F.lit(0.1), F.coalesce(F.try_divide(letters, F.length(whole)), F.lit(0.1)))
+    return F.greatest(F.lit(LEAST_WEIGHT), F.coalesce(
+        F.try_divide(letters, F.length(whole)), F.lit(LEAST_WEIGHT)))
+
+
+def sampling_order(draw: Column, weight: Column) -> Column:
+    """A number from 0 to 1 that grows with the exponential key ``-ln(draw) / weight``.
+
+    The exponent spreads documents of the least weight evenly, and others so
+    that no thousandth of the range holds more than a few hundredths of them.
+    """
+    return F.least(1 - F.pow(draw, LEAST_WEIGHT / weight), F.lit(1.0))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
@@ -72,13 +84,12 @@ def mix(docs: DataFrame, quality: Column | None = None, weights: tuple[int, ...]
     sized = stored(docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), "source",
         word_count(F.col("text")).alias("size"),
-        # u ** (1 / w) falls as the exponential key -ln(u) / w grows.
-        (1 - F.pow(draw, 1 / weight)).alias("key")), "mix_sizes")
+        sampling_order(draw, weight).alias("key")), "mix_sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, max_epochs).withColumns({
         "epochs": F.coalesce(F.floor(F.try_divide("target", F.col("source_size"))), F.lit(0)),
     }).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
-    keyed = running_total(sized, ["source"], F.least(F.col("key"), F.lit(1.0)), ["doc_id", "size"],
+    keyed = running_total(sized, ["source"], F.col("key"), ["doc_id", "size"],
                           "size", "upto")
     goals = targets.withColumnRenamed("source", "_source")
     # A document across the limit is taken if that comes closer to the target.
