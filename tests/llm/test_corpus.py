@@ -155,6 +155,12 @@ def test_rows_are_dropped_one_by_one_whatever_their_ids(spark):
     assert Counter(map(tuple, clean.collect())) == Counter([(None, b), (None, c), (None, c), (7, e)])
 
 
+def test_near_pairs_send_no_cells_through_the_driver(spark, scratch_dir):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{scratch_dir}/prints")
+    pairs = simhash.near_pairs(spark.read.parquet(f"{scratch_dir}/prints"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_pairs_are_complete_and_reported_once(spark):
     rng = random.Random(1)
     values = {0, 2 ** 64 - 1, 2 ** 63}
