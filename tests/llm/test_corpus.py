@@ -161,6 +161,13 @@ def test_near_pairs_send_no_cells_through_the_driver(spark, scratch_dir):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_near_pairs_join_by_shuffle_whatever_the_limit(spark):
+    prints = spark.createDataFrame([(0,), (1,), (-1,)], "fingerprint long")
+    pairs = simhash.near_pairs(prints, 4)
+    assert "SortMergeJoin" in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [(0, 1)]
+
+
 def test_near_pairs_are_complete_and_reported_once(spark):
     rng = random.Random(1)
     values = {0, 2 ** 64 - 1, 2 ** 63}
