@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.oracle import spark_rows
-from tunelens.operators.dedup import unique_catalog
+from tunelens.operators.dedup import merged_rows, unique_catalog
+from tunelens.schema import CATALOG_SCHEMA
 from tunelens.sources import tables
 from tunelens.streaming import catalog_state
 
@@ -30,3 +31,18 @@ def test_batches_replays_and_folds(spark, odd, scratch_dir, monkeypatch):
     assert _same(catalog_state.read_genre_counts(spark, scratch_dir), counts)
     # The newest group holds the fold of batches 0 to 3 and batch 4.
     assert len(tables.live_batch_dirs(spark, f"{scratch_dir}/catalog")) == 2
+
+
+def test_merging_needs_only_genre_and_score_of_stored_rows(spark):
+    stored = spark.createDataFrame(
+        [("a", "Pop", 50), ("b", "Pop", 50), (None, "Pop", None), ("d", "Pop", 1)],
+        "track_id string, genre string, popularity int")
+    new = [("a", "Jazz", 1), ("b", "Rock", 90), ("c", "Rock", 3), (None, "Pop", None)]
+    arrivals = spark.createDataFrame(
+        [tuple({"track_id": i, "genre": g, "popularity": p}.get(f) for f in CATALOG_SCHEMA.names)
+         for i, g, p in new], CATALOG_SCHEMA)
+    found = merged_rows(stored, arrivals).select(
+        "track_id", "genre", "popularity", "had_old", "old_genre", "old_popularity").collect()
+    assert {tuple(r) for r in found} == {
+        ("a", "Jazz", 1, True, "Pop", 50), ("c", "Rock", 3, False, None, None),
+        (None, "Pop", None, True, "Pop", None)}

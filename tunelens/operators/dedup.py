@@ -135,18 +135,24 @@ def catalog_history(listings: DataFrame) -> DataFrame:
 
 
 def merged_rows(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Tracks whose kept row changes when ``arrivals`` join the ``stored`` rows.
+    """Tracks whose kept row may change when ``arrivals`` join the ``stored`` rows.
 
-    Each comes with its new row, and with the genre and score of the row that
-    it replaces; ``had_old`` is false for a track seen for the first time.
-    Only stored rows of arriving ids are compared, NULL being one id.
+    Each comes with the best row of its arrivals, and with the genre and score of
+    the row stored so far; ``had_old`` is false for a track seen for the first time.
+    Genre and score lead the keep rule, so of the stored rows only these two are
+    compared and moved.  Where they tie, the row comes too: the minimum over all
+    rows stored decides.  Only stored rows of arriving ids take part, NULL being one id.
     """
     ids = arrivals.select(F.col("track_id").alias("_id")).distinct()
-    touched = stored.join(ids, F.col("track_id").eqNullSafe(F.col("_id")), "left_semi")
-    both = touched.select(*CATALOG_COLUMNS, F.lit(True).alias("_stored")).unionByName(
-        arrivals.select(*CATALOG_COLUMNS, F.lit(False).alias("_stored")))
+    lead = _order_fields(["genre", "popularity"])
+    touched = stored.select("track_id", F.struct(*lead).alias("_lead")).join(
+        ids, F.col("track_id").eqNullSafe(F.col("_id")), "left_semi")
+    both = touched.unionByName(
+        arrivals.select("track_id", F.struct(*_order_fields(KEEP_ORDER)).alias("_row")), allowMissingColumns=True)
+    best = both.groupBy("track_id").agg(F.min("_lead").alias("_old"), F.min("_row").alias("_kept"))
+    new_lead = F.struct(*[F.col(f"_kept.{n}").alias(n) for n in ("genre", "_popularity_null", "_popularity_neg")])
     return _unpack(
-        _changed(both, F.col("_stored")), CATALOG_COLUMNS,
+        best.where(F.col("_old").isNull() | (new_lead <= F.col("_old"))), CATALOG_COLUMNS,
         F.col("_old").isNotNull().alias("had_old"), F.col("_old.genre").alias("old_genre"),
         (-F.col("_old._popularity_neg")).cast("int").alias("old_popularity"))
 

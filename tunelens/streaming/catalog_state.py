@@ -1,10 +1,10 @@
 """Keep the unique catalog and its genre counts current as listings stream in.
 
-Each micro-batch is merged with built-in aggregates: the stored rows of its
-track ids and the arrivals are reduced together under the keep rule of the
-unique catalog, and the tracks whose kept row moves are appended to two logs:
+Each micro-batch is merged with built-in aggregates: its best rows are compared
+with the genre and score stored for their track ids, which lead the keep rule of
+the unique catalog, and those that may replace a stored row are appended to two logs:
 
-* ``catalog``: the new rows, each with the genre and score of the row it replaces;
+* ``catalog``: the new rows, each with the genre and score stored before;
 * ``genre_deltas``: per genre, the change in tracks, scored tracks and the
   popularity sum (the replaced row retracted, the new row added).
 
