@@ -161,9 +161,10 @@ def test_near_pairs_send_no_cells_through_the_driver(spark, scratch_dir):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
-def test_near_pairs_join_by_shuffle_whatever_the_limit(spark):
-    prints = spark.createDataFrame([(0,), (1,), (-1,)], "fingerprint long")
-    pairs = simhash.near_pairs(prints, 4)
+def test_near_pairs_of_stored_fingerprints_join_by_shuffle(spark, scratch_dir):
+    # Only stored rows have a known size, by which the planner would choose a broadcast.
+    spark.createDataFrame([(0,), (1,), (-1,)], "fingerprint long").write.parquet(f"{scratch_dir}/few")
+    pairs = simhash.near_pairs(spark.read.parquet(f"{scratch_dir}/few"), 4)
     assert "SortMergeJoin" in pairs._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in pairs.collect()] == [(0, 1)]
 
