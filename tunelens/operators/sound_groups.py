@@ -8,10 +8,11 @@ aggregate each, until they come to rest.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.functions import clean_double
@@ -51,14 +52,9 @@ def starting_centers(points: np.ndarray, k: int) -> np.ndarray:
     return _lloyd(points, min(trials, key=lambda t: t[0])[1], 200)[1]
 
 
-def _nearest(x: Column, centers: np.ndarray) -> Column:
-    """Number of the center nearest to ``x``, from 1; the first one on a tie."""
-    def away(center: np.ndarray, number: int) -> Column:
-        parts = F.zip_with(x, F.array(*[F.lit(float(c)) for c in center]), lambda a, b: (a - b) * (a - b))
-        return F.struct(F.aggregate(parts, F.lit(0.0), lambda s, v: s + v), F.lit(number))
-
-    distances = [away(c, i) for i, c in enumerate(centers, 1)]
-    return (F.least(*distances) if len(distances) > 1 else distances[0])["col2"]
+def _nearest(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Number of the center nearest to each column of ``x``, from 0; the first one on a tie."""
+    return np.array([((x - center[:, None]) ** 2).sum(axis=0) for center in centers]).argmin(axis=0)
 
 
 def sound_groups(u: DataFrame, k: int = 8, features: Sequence[str] = AUDIO_FEATURES) -> tuple[DataFrame, DataFrame]:
@@ -84,23 +80,53 @@ def sound_groups(u: DataFrame, k: int = 8, features: Sequence[str] = AUDIO_FEATU
     used = [f for f in features if stats[f"s_{f}"] > 1e-12 * abs(stats[f"m_{f}"] or 0.0)]
     # Without any difference between tracks, all lie at one point.
     width = max(len(used), 1)
-    scaled = rows.withColumn("x", F.array(
-        *[(F.col(f) - stats[f"m_{f}"]) / stats[f"s_{f}"] for f in used] or [F.lit(0.0)]))
+    middle = np.array([stats[f"m_{f}"] for f in used] or [0.0])[:, None]
+    unit = np.array([stats[f"s_{f}"] for f in used] or [1.0])[:, None]
+
+    def points(batch: pa.RecordBatch) -> np.ndarray:
+        """The scaled features, a column per track."""
+        if not used:
+            return np.zeros((1, batch.num_rows))
+        return (np.array([batch.column(f).to_numpy() for f in used]) - middle) / unit
+
     # Chosen by hash, so the sample doesn't depend on the order of rows.
-    sample = np.array([r.x for r in scaled.select("x", F.xxhash64("track_id").alias("h")).orderBy("h", "x").limit(
-        SAMPLE).collect()]).reshape(-1, width)
+    drawn = rows.select(*features, F.xxhash64("track_id").alias("h")).orderBy("h", *features).limit(SAMPLE)
+    sample = (np.array([[r[f] for f in used] or [0.0] for r in drawn.collect()], dtype=float).reshape(-1, width)
+              - middle.T) / unit.T
     kinds = np.unique(sample, axis=0) if len(sample) else np.zeros((1, width))
     centers = starting_centers(sample, k) if len(kinds) > k else kinds
+    names = [f"x{i}" for i in range(width)]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tracks and summed points of each center, over all rows of a task."""
+        found = np.zeros((len(centers), 1 + width))
+        for batch in batches:
+            x = points(batch)
+            own = _nearest(x, centers)
+            found[:, 0] += np.bincount(own, minlength=len(centers))
+            for i, values in enumerate(x, 1):
+                found[:, i] += np.bincount(own, values, len(centers))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(len(centers)), pa.int32()), *map(pa.array, found.T)], names=["group", "tracks", *names])
+
+    columns = ", ".join(f"{name} double" for name in ["tracks", *names])
     for _ in range(ROUNDS if len(kinds) > 1 else 0):
-        sums = {r.group: r for r in scaled.withColumn("group", _nearest(F.col("x"), centers)).groupBy("group").agg(
-            *[F.avg(F.col("x")[i]).alias(f"c{i}") for i in range(width)]).collect()}
-        moved = np.array([[sums[g][f"c{i}"] for i in range(width)] if g in sums else centers[g - 1]
-                          for g in range(1, len(centers) + 1)])
+        moved = centers.copy()
+        for r in rows.select(*features).mapInArrow(sums, f"group int, {columns}").groupBy("group").agg(
+                *[F.sum(name).alias(name) for name in ["tracks", *names]]).collect():
+            if r.tracks:
+                moved[r.group] = [r[name] / r.tracks for name in names]
         rest = np.abs(moved - centers).max() < REST
         centers = moved
         if rest:
             break
-    groups = scaled.withColumn("group", _nearest(F.col("x"), centers))
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("group", pa.array(_nearest(points(batch), centers) + 1, pa.int32()))
+
+    groups = rows.mapInArrow(grouped, ", ".join(
+        ["track_id string", *[f"{f} double" for f in features], "group int"]))
     profile = groups.groupBy("group").agg(F.count(F.lit(1)).alias("tracks"), *[F.avg(f).alias(f) for f in features])
     order = [r.group for r in profile.orderBy(F.desc("tracks"), "group").select("group").collect()]
     number = F.array_position(F.array(*[F.lit(g) for g in order]), F.col("group")).cast("int") if order else F.col("group")
