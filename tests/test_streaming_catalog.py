@@ -33,6 +33,20 @@ def test_batches_replays_and_folds(spark, odd, scratch_dir, monkeypatch):
     assert len(tables.live_batch_dirs(spark, f"{scratch_dir}/catalog")) == 2
 
 
+def test_counts_need_only_genre_and_score_of_the_catalog(spark, odd, scratch_dir, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
+    listings = spark.read.parquet(f"{odd}/track_listings.parquet")
+    part = F.pmod(F.xxhash64("received_at", "track_name"), F.lit(3))
+    for i in range(3):
+        catalog_state.merge_batch(spark, listings.where(part == i), scratch_dir, i, catalog_state.COUNTED)
+    counts = unique_catalog(listings).groupBy("genre").agg(
+        F.count(F.lit(1)).alias("track_count"), F.count("popularity").alias("scored_count"),
+        F.avg("popularity").alias("avg_popularity"))
+    assert _same(catalog_state.read_genre_counts(spark, scratch_dir), counts)
+    for folder in tables.live_batch_dirs(spark, f"{scratch_dir}/catalog"):
+        assert not {"artist_name", "tempo"} & set(spark.read.parquet(folder).columns)
+
+
 def test_merging_needs_only_genre_and_score_of_stored_rows(spark):
     stored = spark.createDataFrame(
         [("a", "Pop", 50), ("b", "Pop", 50), (None, "Pop", None), ("d", "Pop", 1)],

@@ -134,7 +134,7 @@ def catalog_history(listings: DataFrame) -> DataFrame:
         *CATALOG_COLUMNS, "valid_from", "valid_to")
 
 
-def merged_rows(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+def merged_rows(stored: DataFrame, arrivals: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Tracks whose kept row may change when ``arrivals`` join the ``stored`` rows.
 
     Each comes with the best row of its arrivals, and with the genre and score of
@@ -142,17 +142,20 @@ def merged_rows(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     Genre and score lead the keep rule, so of the stored rows only these two are
     compared and moved.  Where they tie, the row comes too: the minimum over all
     rows stored decides.  Only stored rows of arriving ids take part, NULL being one id.
+    ``columns`` restricts the rows as in ``unique_catalog``; genre and score always come.
     """
+    prefix = keep_prefix(None if columns is None else {"genre", "popularity", *columns})
+    out_cols = [c for c in CATALOG_COLUMNS if c == "track_id" or c in prefix]
     ids = arrivals.select(F.col("track_id").alias("_id")).distinct()
     lead = _order_fields(["genre", "popularity"])
     touched = stored.select("track_id", F.struct(*lead).alias("_lead")).join(
         ids, F.col("track_id").eqNullSafe(F.col("_id")), "left_semi")
     both = touched.unionByName(
-        arrivals.select("track_id", F.struct(*_order_fields(KEEP_ORDER)).alias("_row")), allowMissingColumns=True)
+        arrivals.select("track_id", F.struct(*_order_fields(prefix)).alias("_row")), allowMissingColumns=True)
     best = both.groupBy("track_id").agg(F.min("_lead").alias("_old"), F.min("_row").alias("_kept"))
     new_lead = F.struct(*[F.col(f"_kept.{n}").alias(n) for n in ("genre", "_popularity_null", "_popularity_neg")])
     return _unpack(
-        best.where(F.col("_old").isNull() | (new_lead <= F.col("_old"))), CATALOG_COLUMNS,
+        best.where(F.col("_old").isNull() | (new_lead <= F.col("_old"))), out_cols,
         F.col("_old").isNotNull().alias("had_old"), F.col("_old.genre").alias("old_genre"),
         (-F.col("_old._popularity_neg")).cast("int").alias("old_popularity"))
 

@@ -13,10 +13,15 @@ counts are the sums of the second.  Now and then all earlier batches are folded
 into one, so readers never face the whole history.  A batch that was committed
 is skipped when it is replayed, so stops and restarts change nothing.  Late
 listings are merged like any other.
+
+The genre counts need no more of the catalog than each track's genre and score.
+A stream that only serves them keeps just these (``COUNTED``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +36,9 @@ LISTING_SCHEMA = T.StructType(list(CATALOG_SCHEMA.fields) + [
     T.StructField("received_at", T.TimestampType()),
 ])
 
+#: Catalog columns that the genre counts are made of.
+COUNTED = ("genre", "popularity")
+
 DELTA_SCHEMA = T.StructType([
     T.StructField("genre", T.StringType()),
     T.StructField("d_tracks", T.LongType()),
@@ -56,12 +64,13 @@ def _summed(deltas: DataFrame) -> DataFrame:
     return deltas.groupBy("genre").agg(*[F.sum(c).alias(c) for c in DELTA_SCHEMA.names[1:]])
 
 
-def merge_batch(spark: SparkSession, arrivals: DataFrame, state_dir: str, batch_id: int) -> None:
+def merge_batch(spark: SparkSession, arrivals: DataFrame, state_dir: str, batch_id: int,
+                columns: Sequence[str] | None = None) -> None:
     """Merge one batch of listings into the stored catalog and its genre counts."""
     changed = append_batch(
         spark, f"{state_dir}/catalog", batch_id,
-        rows=lambda: merged_rows(_read_log(spark, state_dir, "catalog", CATALOG_SCHEMA), arrivals),
-        folded=lambda: read_catalog(spark, state_dir))
+        rows=lambda: merged_rows(_read_log(spark, state_dir, "catalog", CATALOG_SCHEMA), arrivals, columns),
+        folded=lambda: unique_catalog(_read_log(spark, state_dir, "catalog", CATALOG_SCHEMA), columns))
     append_batch(
         spark, f"{state_dir}/genre_deltas", batch_id,
         rows=lambda: genre_deltas(spark.read.parquet(changed)),
@@ -69,13 +78,18 @@ def merge_batch(spark: SparkSession, arrivals: DataFrame, state_dir: str, batch_
 
 
 def upsert_catalog_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                          checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Merge every listing file that has landed into the kept catalog, then stop."""
+                          checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                          columns: Sequence[str] | None = None) -> None:
+    """Merge every listing file that has landed into the kept catalog, then stop.
+
+    ``columns``, the same at every start, restricts what is kept of the catalog;
+    ``COUNTED`` is enough for the genre counts.
+    """
     reader = spark.readStream.schema(LISTING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     query = (reader.parquet(source_dir).writeStream
-             .foreachBatch(lambda batch, batch_id: merge_batch(spark, batch, state_dir, batch_id))
+             .foreachBatch(lambda batch, batch_id: merge_batch(spark, batch, state_dir, batch_id, columns))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
