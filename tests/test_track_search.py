@@ -51,6 +51,18 @@ def test_neighbours_are_the_true_ones(spark, monkeypatch, n, cell):
             assert [i for *_, i in near] == [i for _, i in expected[track]]
 
 
+def test_a_region_is_searched_cell_by_cell():
+    x = np.random.default_rng(3).integers(0, 12, (600, 2)).astype(float)
+    scale = np.array([1.0, 2.0])
+    cells = neighbors.Cells(x / scale, 16)
+    cell = cells.of(x / scale)
+    rows, near, away = neighbors._search(cells, x, np.full(600, np.inf), x, cell, scale, 5, cell)
+    for i in range(600):
+        distance = np.sqrt((((x - x[i]) / scale) ** 2).sum(axis=1))
+        first = np.lexsort((np.arange(600), distance))[:5]
+        assert near[rows == i].tolist() == first.tolist() and away[rows == i].tolist() == distance[first].tolist()
+
+
 def test_no_tracks_have_no_neighbours(spark):
     assert neighbors.similar_tracks(spark.createDataFrame([], POINT)).count() == 0
 
