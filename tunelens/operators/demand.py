@@ -22,13 +22,17 @@ def genre_play_trends(u: DataFrame, plays: DataFrame) -> DataFrame:
     plays in this month and the one before, so new releases don't pass for
     growth.
     """
-    # Joined first, then reduced: all steps up to the genres' sums share the shuffle by track.
-    reports = (plays.join(u.select("track_id", "genre"), "track_id")
-               .groupBy("track_id", "genre", "month").agg(F.max("plays").alias("plays")))
+    # Each step finds the reports in the order of the one before: one shuffle and one sort by track.
     course = Window.partitionBy("track_id").orderBy("month")
+    copies = course.rangeBetween(Window.currentRow, Window.currentRow)
+    reports = plays.select(
+        "track_id", "month", F.max("plays").over(copies).alias("plays"),
+        (F.rank().over(course) == F.row_number().over(course)).alias("_first"),
+    ).where("_first")
     follows = F.lag("month").over(course) == F.add_months("month", -1)
     before = F.when(follows & F.col("plays").isNotNull(), F.lag("plays").over(course))
-    sums = reports.withColumn("_before", before).groupBy("genre", "month").agg(
+    known = reports.withColumn("_before", before).join(u.select("track_id", "genre"), "track_id")
+    sums = known.groupBy("genre", "month").agg(
         F.count(F.lit(1)).alias("tracks"), F.coalesce(F.sum("plays"), F.lit(0)).alias("plays"),
         F.sum(F.when(F.col("_before").isNotNull(), F.col("plays"))).alias("_now"),
         F.sum("_before").alias("_then"))
