@@ -169,6 +169,19 @@ def test_near_pairs_of_stored_fingerprints_join_by_shuffle(spark, scratch_dir):
     assert [tuple(r) for r in pairs.collect()] == [(0, 1)]
 
 
+def test_near_duplicate_groups_send_no_rows_through_the_driver(spark):
+    words = made_up_texts(40)
+    docs = spark.createDataFrame(
+        [(i, text + " " + more) for i, text in enumerate(words) for more in ("", "x")], "doc_id long, text string")
+    # With this limit every broadcast fails.
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    try:
+        found = simhash.near_duplicate_groups(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert len(found) == 80 and len({r.component_id for r in found}) < 80
+
+
 def test_near_pairs_are_complete_and_reported_once(spark):
     rng = random.Random(1)
     values = {0, 2 ** 64 - 1, 2 ** 63}
