@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import weakref
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -27,6 +28,7 @@ from tunelens.llm import (
     toxicity,
 )
 from tunelens.llm.components import component_roots
+from tunelens.llm.corpus import kept_in_worker
 from tunelens.llm.licence_texts import LICENCES
 from tunelens.sources.tables import output_dir
 
@@ -101,6 +103,20 @@ def test_token_files_round_trip(spark, docs, none, rows):
             at += len(ids)
 
 
+def test_few_kept_pieces_give_the_same_tokens():
+    pieces = ans_tokens.PieceIds(tokenizer("byte_bpe_50k.json"), limit=50)
+    for text in made_up_texts(40, seed=3):
+        assert pieces.of(text) == pieces.encode(text)
+        assert len(pieces) <= 50 and len(pieces.older) <= 50
+
+
+def test_a_worker_keeps_only_the_value_asked_for_last():
+    first = weakref.ref(kept_in_worker("first", Counter))
+    assert kept_in_worker("first", Counter) is first()
+    kept_in_worker("second", Counter)
+    assert first() is None
+
+
 def test_token_counts_equal_the_tokenizer(docs, none, rows):
     from sentencepiece import SentencePieceProcessor
 
